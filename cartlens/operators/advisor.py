@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens import schema
+from cartlens.operators.features import BEHAVIOR_VECTORS_CTE
+from cartlens.plans.purchase import over_purchase_lines
 
 FEATURES = schema.BEHAVIOR_FEATURES
 TOP_PRODUCTS = 64
@@ -315,3 +317,78 @@ def binary_ratio(vectors: DataFrame, lines: DataFrame) -> DataFrame:
 def feature_correlation(vectors: DataFrame, lines: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """Pairwise Pearson correlation in both spaces (top-``k`` products for purchase)."""
     return behavior_correlation(vectors).unionByName(purchase_correlation(lines, k))
+
+
+# Reference SQL (DuckDB dialect) over the five inputs registered under their
+# table names; tests compare the fingerprint and correlations with it.
+_D = len(FEATURES)
+
+_PURCHASE_CTES = """pairs AS (SELECT DISTINCT user_id, product_id FROM purchase_lines
+                    WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+n_customers AS (SELECT CAST(count(DISTINCT user_id) AS DOUBLE) AS n FROM purchase_lines WHERE user_id IS NOT NULL),
+buyers AS (SELECT product_id, count(*) AS c FROM pairs GROUP BY product_id),
+top AS (SELECT product_id, c FROM buyers ORDER BY c DESC, product_id LIMIT 64),
+co AS (SELECT a.product_id AS pa, b.product_id AS pb, count(*) AS cab
+       FROM pairs a JOIN pairs b ON a.user_id = b.user_id AND a.product_id < b.product_id
+       WHERE a.product_id IN (SELECT product_id FROM top) AND b.product_id IN (SELECT product_id FROM top)
+       GROUP BY 1, 2),
+pcorr AS (
+  SELECT CAST(ta.product_id AS VARCHAR) AS feature_a, CAST(tb.product_id AS VARCHAR) AS feature_b,
+         greatest(-1.0, least(1.0, (n * coalesce(cab, 0) - CAST(ta.c AS DOUBLE) * tb.c)
+           / sqrt(CAST(ta.c AS DOUBLE) * (n - ta.c) * tb.c * (n - tb.c)))) AS corr
+  FROM top ta JOIN top tb ON ta.product_id < tb.product_id
+  LEFT JOIN co ON co.pa = ta.product_id AND co.pb = tb.product_id, n_customers
+  WHERE ta.c < n AND tb.c < n)"""
+
+_BEHAVIOR_STATS_CTE = "bstats AS (SELECT count(*) AS n, " + ", ".join(
+    f"count(*) FILTER (WHERE features[{i + 1}] = 0) AS z{i}, "
+    f"bool_and(features[{i + 1}] IN (0.0, 1.0)) AS b{i}, "
+    f"stddev_samp(features[{i + 1}]) AS s{i}" for i in range(_D)
+) + ", " + ", ".join(
+    f"covar_samp(features[{i + 1}], features[{j + 1}]) AS c{i}_{j}" for i in range(_D) for j in range(i + 1, _D)
+) + " FROM behavior_vectors)"
+
+_BCORR_CTE = "bcorr AS (" + " UNION ALL ".join(
+    f"SELECT '{FEATURES[i]}' AS feature_a, '{FEATURES[j]}' AS feature_b, "
+    f"greatest(-1.0, least(1.0, c{i}_{j} / (s{i} * s{j}))) AS corr FROM bstats WHERE s{i} > 0 AND s{j} > 0"
+    for i in range(_D) for j in range(i + 1, _D)
+) + ")"
+
+_ALL_CTES = BEHAVIOR_VECTORS_CTE + ", " + _PURCHASE_CTES + ", " + _BEHAVIOR_STATS_CTE + ", " + _BCORR_CTE
+
+
+def _nz(i: int) -> str:
+    return f"CASE WHEN s{i} > 0 THEN s{i} END"
+
+
+SPARSITY_SQL = over_purchase_lines(
+    "SELECT 'behavior' AS space, CAST(" + " + ".join(f"z{i}" for i in range(_D)) + f" AS DOUBLE) / ({_D} * n) "
+    "AS sparsity FROM bstats UNION ALL "
+    "SELECT 'purchase', 1.0 - (SELECT count(*) FROM pairs) / ((SELECT count(*) FROM buyers) * n) FROM n_customers",
+    _ALL_CTES,
+)
+
+SCALE_VARIANCE_SQL = over_purchase_lines(
+    "SELECT 'behavior' AS space, greatest(" + ", ".join(_nz(i) for i in range(_D)) + ") / least("
+    + ", ".join(_nz(i) for i in range(_D)) + ") AS scale_ratio FROM bstats UNION ALL "
+    "SELECT 'purchase', max(sd) / min(sd) FROM (SELECT sqrt(c * (n - c) / (n * (n - 1))) AS sd "
+    "FROM buyers, n_customers) WHERE sd > 0",
+    _ALL_CTES,
+)
+
+BINARY_RATIO_SQL = over_purchase_lines(
+    "SELECT 'behavior' AS space, CAST(" + " + ".join(f"CAST(b{i} AS INTEGER)" for i in range(_D))
+    + f" AS DOUBLE) / {_D} AS binary_ratio FROM bstats UNION ALL SELECT 'purchase', 1.0",
+    _ALL_CTES,
+)
+
+FEATURE_CORRELATION_SQL = over_purchase_lines(
+    "SELECT 'behavior' AS space, * FROM bcorr UNION ALL SELECT 'purchase', * FROM pcorr", _ALL_CTES
+)
+
+PRODUCT_COOCCURRENCE_SQL = over_purchase_lines(
+    "SELECT ta.product_id AS product_a, tb.product_id AS product_b, ta.c AS buyers_a, tb.c AS buyers_b, "
+    "coalesce(cab, 0) AS co_buyers FROM top ta JOIN top tb ON ta.product_id < tb.product_id "
+    "LEFT JOIN co ON co.pa = ta.product_id AND co.pb = tb.product_id",
+    _ALL_CTES,
+)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartlens import schema
 from cartlens.functions import contains_ci
+from cartlens.plans.purchase import over_purchase_lines
 
 FEATURES = schema.BEHAVIOR_FEATURES
 
@@ -184,3 +185,71 @@ def covariance_matrix(vectors: DataFrame, dim: int) -> list[list[float]]:
             v = 0.0 if v is None else float(v)
             m[i][j] = m[j][i] = v
     return m
+
+
+# Reference SQL (DuckDB dialect) over the five inputs registered under their
+# table names; tests compare the feature tables with it.
+def _flag_sql(needle: str) -> str:
+    return f"max(CASE WHEN contains(lower(department), '{needle}') THEN 1 ELSE 0 END)"
+
+
+CUSTOMER_FEATURES_CTE = """customer_features AS (
+  WITH per_order AS (
+    SELECT user_id, order_id, count(*) AS lines, sum(reordered) AS rs, count(reordered) AS rn,
+           count(*) FILTER (WHERE coalesce(contains(lower(product_name), 'organic'), false)) AS org,
+           max(days_since_prior_order) AS gap, """ + ", ".join(
+    f"{_flag_sql(needle)} AS {flag}" for flag, needle in schema.DEPARTMENT_FLAGS.items()) + """
+    FROM purchase_lines WHERE user_id IS NOT NULL GROUP BY user_id, order_id),
+  cust AS (
+    SELECT user_id, count(*) AS total_orders, sum(lines) AS lines, sum(rs) AS rs, sum(rn) AS rn,
+           sum(org) AS org, avg(gap) AS gap, """ + ", ".join(f"max({f}) AS {f}" for f in schema.DEPARTMENT_FLAGS) + """
+    FROM per_order GROUP BY user_id),
+  prods AS (SELECT user_id, count(DISTINCT product_id) AS u FROM purchase_lines
+            WHERE user_id IS NOT NULL GROUP BY user_id)
+  SELECT c.user_id, CAST(total_orders AS BIGINT) AS total_orders,
+         CAST(lines AS DOUBLE) / total_orders AS avg_basket_size,
+         CASE WHEN rn > 0 THEN CAST(rs AS DOUBLE) / rn END AS reorder_rate,
+         gap AS avg_days_between_orders, CAST(org AS DOUBLE) / lines AS organic_ratio, """ + ", ".join(
+    f"CAST({f} AS INTEGER) AS {f}" for f in schema.DEPARTMENT_FLAGS) + """,
+         CAST(coalesce(u, 0) AS BIGINT) AS unique_products_count
+  FROM cust c LEFT JOIN prods p ON p.user_id = c.user_id)"""
+
+BEHAVIOR_VECTORS_CTE = CUSTOMER_FEATURES_CTE + """,
+means AS (SELECT """ + ", ".join(f"coalesce(avg(CAST({f} AS DOUBLE)), 0.0) AS m_{f}" for f in FEATURES) + """
+          FROM customer_features),
+behavior_vectors AS (
+  SELECT user_id, [""" + ", ".join(f"coalesce(CAST({f} AS DOUBLE), m_{f})" for f in FEATURES) + """] AS features
+  FROM customer_features, means)"""
+
+CUSTOMER_FEATURES_SQL = over_purchase_lines("SELECT * FROM customer_features", CUSTOMER_FEATURES_CTE)
+
+CATEGORY_SPREAD_SQL = over_purchase_lines("""
+SELECT user_id, count(DISTINCT department) AS distinct_departments, count(DISTINCT aisle) AS distinct_aisles
+FROM purchase_lines WHERE user_id IS NOT NULL GROUP BY user_id
+""")
+
+PURCHASE_SETS_SQL = over_purchase_lines("""
+SELECT user_id, list_sort(list_distinct(list(product_id) FILTER (WHERE product_id IS NOT NULL))) AS products,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS n_products
+FROM purchase_lines WHERE user_id IS NOT NULL GROUP BY user_id
+""")
+
+BEHAVIOR_VECTORS_SQL = over_purchase_lines("SELECT user_id, features FROM behavior_vectors", BEHAVIOR_VECTORS_CTE)
+
+SCALED_BEHAVIOR_VECTORS_SQL = over_purchase_lines(
+    "SELECT user_id, [" + ", ".join(
+        f"CASE WHEN coalesce(s{i}, 0) = 0 THEN 0.0 ELSE (features[{i + 1}] - m{i}) / s{i} END" for i in range(len(FEATURES))
+    ) + "] AS features FROM behavior_vectors, stats",
+    BEHAVIOR_VECTORS_CTE + ", stats AS (SELECT " + ", ".join(
+        f"avg(features[{i + 1}]) AS m{i}, stddev_samp(features[{i + 1}]) AS s{i}" for i in range(len(FEATURES))
+    ) + " FROM behavior_vectors)",
+)
+
+BEHAVIOR_COVARIANCE_SQL = over_purchase_lines(
+    " UNION ALL ".join(
+        f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, covar_samp(features[{i + 1}], features[{j + 1}])"
+        f"{' + 1e-5' if i == j else ''} AS covariance FROM behavior_vectors"
+        for i, a in enumerate(FEATURES) for j, b in enumerate(FEATURES)
+    ),
+    BEHAVIOR_VECTORS_CTE,
+)
