@@ -8,3 +8,11 @@ pipelines (``plans``) and incremental versions over streamed order lines
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Spark tasks (Arrow-batched NumPy
+# steps) travel by value, so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

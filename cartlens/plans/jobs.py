@@ -10,8 +10,9 @@ return what they wrote, read back from storage).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartlens.operators import advisor, features, profiling, quality
+from cartlens.operators import advisor, clustering, features, neighbors, profiling, quality
 from cartlens.operators import joins
 from cartlens.operators.sampling import distinct_customers as _distinct_customers
 from cartlens.operators.sampling import sample_customers as _sample_customers
@@ -242,3 +243,45 @@ def recommend_metric(spark: SparkSession, root: str) -> DataFrame:
 
 def product_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return advisor.product_cooccurrence(_lines(spark, root))
+
+
+# ---------------------------------------------------------------- neighbors and clustering
+
+
+def _sets(spark: SparkSession, root: str) -> DataFrame:
+    return features.purchase_sets(_lines(spark, root))
+
+
+def similar_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 nearest customers by Jaccard distance of 100 hash-ranked probe customers."""
+    return neighbors.similar_customers(_sets(spark, root), k=10, m=100, seed=SEED)
+
+
+def similar_pairs_within(spark: SparkSession, root: str) -> DataFrame:
+    """All customer pairs within Jaccard distance 0.5."""
+    return neighbors.similar_pairs_within(_sets(spark, root), threshold=0.5)
+
+
+def kmeans_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """Six k-means segments of the unscaled behavior vectors."""
+    return clustering.kmeans(_vectors(spark, root), k=6, seed=SEED).assignment.select("user_id", "cluster", "distance")
+
+
+def kmedians_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """Six k-medians segments of the behavior vectors under Manhattan distance."""
+    return clustering.kmedians(_vectors(spark, root), k=6, seed=SEED).assignment.select("user_id", "cluster", "distance")
+
+
+def kmedoids_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Six k-medoids segments of the purchase sets under Jaccard distance."""
+    return clustering.kmedoids(_sets(spark, root), k=6, seed=SEED).assignment
+
+
+def cluster_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Six segments in the behavior space under the metric the advisor recommends for it."""
+    vectors = _vectors(spark, root)
+    metric = advisor.recommend(advisor.behavior_fingerprint(vectors)).first()["metric"]
+    fit = clustering.cluster_customers(vectors, "behavior", metric, k=6, seed=SEED)
+    return fit.assignment.select(
+        F.lit("behavior").alias("space"), F.lit(metric).alias("metric"), "user_id", "cluster", "distance"
+    )
