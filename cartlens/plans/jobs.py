@@ -19,6 +19,7 @@ from cartlens.operators.sampling import sample_customers as _sample_customers
 from cartlens.plans import purchase, sample
 from cartlens.plans.workspace import materialize, run_folder
 from cartlens.sources import load_table, read_raw, scan_raw_order_lines, table_path
+from cartlens.streaming import jobs as streaming_jobs
 
 SAMPLE_SIZE = 50_000
 SEED = 42
@@ -285,3 +286,37 @@ def cluster_customers(spark: SparkSession, root: str) -> DataFrame:
     return fit.assignment.select(
         F.lit("behavior").alias("space"), F.lit(metric).alias("metric"), "user_id", "cluster", "distance"
     )
+
+
+# ---------------------------------------------------------------- streams over the order-line files
+
+
+def _stream_run(spark: SparkSession, job: str) -> streaming_jobs.StreamRun:
+    folder = run_folder(spark, job)
+    return streaming_jobs.StreamRun(output=f"{folder}/output", checkpoint=f"{folder}/checkpoint")
+
+
+def stream_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase lines built by streaming the order-line file(s) of ``root``."""
+    return streaming_jobs.stream_purchase_lines(
+        spark, root, root, _stream_run(spark, "stream_purchase_lines"), pattern="order_products*"
+    )
+
+
+def stream_health_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running health counts over the streamed order lines of ``root``."""
+    return streaming_jobs.stream_health_counts(
+        spark, root, _stream_run(spark, "stream_health_counts"), pattern="order_products*"
+    )
+
+
+def stream_customer_features(spark: SparkSession, root: str) -> DataFrame:
+    """Customer features maintained over the streamed order lines of ``root``."""
+    return streaming_jobs.stream_customer_features(
+        spark, root, root, _stream_run(spark, "stream_customer_features"), pattern="order_products*"
+    )
+
+
+def approx_similar_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10 nearest customers by Jaccard distance for every customer."""
+    return neighbors.approx_similar_customers(_sets(spark, root), k=10)
