@@ -16,7 +16,7 @@ from cartlens.operators import advisor, clustering, features, neighbors, profili
 from cartlens.operators import joins
 from cartlens.operators.sampling import distinct_customers as _distinct_customers
 from cartlens.operators.sampling import sample_customers as _sample_customers
-from cartlens.plans import purchase, sample
+from cartlens.plans import purchase, sample, segmentation
 from cartlens.plans.workspace import materialize, run_folder
 from cartlens.sources import load_table, read_raw, scan_raw_order_lines, table_path
 from cartlens.streaming import jobs as streaming_jobs
@@ -320,3 +320,21 @@ def stream_customer_features(spark: SparkSession, root: str) -> DataFrame:
 def approx_similar_customers(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 10 nearest customers by Jaccard distance for every customer."""
     return neighbors.approx_similar_customers(_sets(spark, root), k=10)
+
+
+# ---------------------------------------------------------------- end to end
+
+
+def segment_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Six segments of every customer under the advisor's metric for the behavior space."""
+    return segmentation.segment_customers(_lines(spark, root), k=6, seed=SEED)
+
+
+def metric_scoreboard(spark: SparkSession, root: str) -> DataFrame:
+    """Clusterings under all five metrics, each scored by a 1000-probe silhouette."""
+    return segmentation.metric_scoreboard(_vectors(spark, root), k=6, seed=SEED, probes=1000)
+
+
+def customer_atlas(spark: SparkSession, root: str) -> DataFrame:
+    """A two-dimensional layout of at most 5000 customers with their segment."""
+    return segmentation.atlas_of_segments(_lines(spark, root), k=6, seed=SEED, max_rows=5000)

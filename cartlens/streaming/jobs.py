@@ -194,3 +194,20 @@ def feature_table(spark: SparkSession, log: str) -> DataFrame:
     changes = spark.read.option("basePath", log).parquet(f"{log}/batch=*")
     latest = changes.groupBy("user_id").agg(F.max_by(F.struct(*schema.BEHAVIOR_FEATURES), F.col("batch_id")).alias("r"))
     return latest.select("user_id", "r.*")
+
+
+# Reference SQL (DuckDB dialect) of the final health counts over all order lines.
+STREAM_HEALTH_COUNTS_SQL = """
+WITH c AS (
+  SELECT count(*) AS line_count,
+         count(*) FILTER (WHERE order_id IS NULL) AS null_order_id,
+         count(*) FILTER (WHERE product_id IS NULL) AS null_product_id,
+         count(*) FILTER (WHERE reordered IS NULL) AS null_reordered,
+         count(*) FILTER (WHERE reordered IS NOT NULL AND reordered NOT IN (0, 1)) AS bad_reordered,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT order_id, product_id FROM order_products))
+           AS surplus_duplicates
+  FROM order_products)
+SELECT *, null_order_id = 0 AND null_product_id = 0 AND null_reordered = 0 AND bad_reordered = 0
+          AND surplus_duplicates = 0 AS passed
+FROM c
+"""
