@@ -71,7 +71,12 @@ def _corr_expr(i: int, j: int) -> F.Column:
     """Pearson correlation from the stats row; null when either column is constant."""
     denom = _nonzero_sd(F.col(f"s{i}")) * _nonzero_sd(F.col(f"s{j}"))
     raw = F.try_divide(F.col(f"c{i}_{j}"), denom)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+    return _clamp_unit(raw)
+
+
+def _clamp_unit(raw: F.Column) -> F.Column:
+    """Clamp to [-1, 1], keeping null (greatest and least would skip it)."""
+    return F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
 
 
 def behavior_correlation(vectors: DataFrame, names: list[str] = FEATURES) -> DataFrame:
@@ -170,7 +175,7 @@ def _purchase_corr(n: F.Column, ca: F.Column, cb: F.Column, cab: F.Column) -> F.
     """Pearson correlation of two 0/1 columns from buyer and co-buyer counts."""
     num = n * cab - ca * cb
     den = F.sqrt(ca * (n - ca) * cb * (n - cb))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(num, F.when(den > 0, den))))
+    return _clamp_unit(F.try_divide(num, F.when(den > 0, den)))
 
 
 def purchase_correlation(lines: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:

@@ -109,7 +109,8 @@ def _dense_metric(metric: str, d: int) -> Column:
         nx = F.sqrt(_sum([x[i] * x[i] for i in range(d)]))
         ny = F.sqrt(_sum([y[i] * y[i] for i in range(d)]))
         sim = F.try_divide(dot, F.when((nx > 0) & (ny > 0), nx * ny))
-        return F.coalesce(F.least(F.lit(2.0), F.greatest(F.lit(0.0), F.lit(1.0) - sim)), F.lit(1.0))
+        # greatest/least skip nulls, so the zero-vector case is tested first.
+        return F.when(sim.isNull(), F.lit(1.0)).otherwise(F.least(F.lit(2.0), F.greatest(F.lit(0.0), F.lit(1.0) - sim)))
     if metric == "jaccard":
         a = _sum([(x[i] != 0.0).cast("int") for i in range(d)])
         b = _sum([(y[i] != 0.0).cast("int") for i in range(d)])
