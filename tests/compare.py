@@ -4,8 +4,19 @@ from __future__ import annotations
 
 import math
 
+import duckdb
 import numpy as np
 
+TABLES = ["order_products", "shop_orders", "products", "aisles", "departments"]
+
+
+def duck_for(root: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the five inputs under ``root`` as views."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
 
 def _norm(v, digits: int):
     if v is None:

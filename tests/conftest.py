@@ -5,12 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["order_products", "shop_orders", "products", "aisles", "departments"]
-
+from compare import duck_for
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -51,13 +49,6 @@ def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="cartlens-scratch-")
 
 
-def duck_for(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def sf001(data_root) -> str:
     return f"{data_root}/sf0.01"

@@ -8,8 +8,7 @@ from cartlens.operators import advisor, features, joins, neighbors, profiling, q
 from cartlens.plans import jobs, purchase
 from cartlens.sources import tables
 from cartlens.streaming import jobs as streams
-from compare import assert_same
-from conftest import duck_for
+from compare import assert_same, duck_for
 
 SAMPLE_SQL = purchase.over_purchase_lines(
     "SELECT * FROM purchase_lines WHERE user_id IN (SELECT user_id FROM sampled)", purchase.sampled_customers_cte()
