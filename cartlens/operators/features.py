@@ -1,10 +1,11 @@
 """Customer features: the dense behavior space and the sparse purchase space.
 
-Behavior features are aggregated in two levels, first per order and then per
-customer, so that the gap between orders is averaged over orders (not over
-lines) and each level combines map-side. Right after the header join the
-lines are partitioned by ``order_id``, which already satisfies the per-order
-grouping, so that level needs no shuffle of its own.
+Behavior features are aggregated in levels (customer-order-product, then
+customer-product, then customer) in a single pass over the lines: one row per
+order is marked so that orders are counted once and the gap between orders is
+averaged over orders (not over lines). Right after the header join the lines
+are partitioned by ``order_id``, which already satisfies the first level, so
+the only shuffle carries partial sums keyed by (customer, product).
 
 The purchase space is never pivoted: it stays a long (user_id, product_id)
 table or a sorted array of product ids per customer.
@@ -12,7 +13,7 @@ table or a sorted array of product ids per customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens import schema
@@ -44,7 +45,10 @@ def customer_features(
     include = list(FEATURES if include is None else include)
     base = lines.filter(F.col("user_id").isNotNull())
 
-    per_order = base.groupBy("user_id", "order_id").agg(
+    # Level 1, one row per (customer, order, product). After the header join
+    # the lines are hash-partitioned by order_id, which already clusters these
+    # keys, so this level and the window below need no shuffle.
+    per_item = base.groupBy("user_id", "order_id", "product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("reordered").cast("long")).alias("reordered_sum"),
         F.count("reordered").alias("reordered_n"),
@@ -52,23 +56,32 @@ def customer_features(
         F.max(gap_column).alias("gap"),
         *[F.max(contains_ci("department", needle).cast("int")).alias(flag) for flag, needle in flags.items()],
     )
-    per_customer = per_order.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
+    # Mark one row per order, so that order counts and the gap average count
+    # each order once; an order's rows are its basket, a small window.
+    first = F.row_number().over(Window.partitionBy("user_id", "order_id").orderBy(F.col("product_id").asc_nulls_first())) == 1
+    marked = per_item.withColumn("_first", first)
+    # Level 2, one row per (customer, product): the shuffle on these keys
+    # carries map-side partial sums; level 3 needs only a small per-customer merge.
+    per_product = marked.groupBy("user_id", "product_id").agg(
         F.sum("lines").alias("lines"),
         F.sum("reordered_sum").alias("reordered_sum"),
         F.sum("reordered_n").alias("reordered_n"),
         F.sum("organic_lines").alias("organic_lines"),
-        F.avg("gap").alias("avg_days_between_orders"),
+        F.count_if("_first").alias("orders"),
+        F.sum(F.when(F.col("_first"), F.col("gap"))).alias("gap_sum"),
+        F.count(F.when(F.col("_first"), F.col("gap"))).alias("gap_n"),
         *[F.max(flag).alias(flag) for flag in flags],
     )
-    products = (
-        base.filter(F.col("product_id").isNotNull())
-        .select("user_id", "product_id")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("unique_products_count"))
+    joined = per_product.groupBy("user_id").agg(
+        F.sum("orders").alias("total_orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("reordered_sum").alias("reordered_sum"),
+        F.sum("reordered_n").alias("reordered_n"),
+        F.sum("organic_lines").alias("organic_lines"),
+        F.try_divide(F.sum("gap_sum"), F.sum("gap_n").cast("double")).alias("avg_days_between_orders"),
+        F.count("product_id").alias("unique_products_count"),
+        *[F.max(flag).alias(flag) for flag in flags],
     )
-    joined = per_customer.join(products, "user_id", "left")
     columns = {
         "total_orders": F.col("total_orders").cast("bigint"),
         "avg_basket_size": F.col("lines") / F.col("total_orders"),

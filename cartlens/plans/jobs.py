@@ -17,7 +17,7 @@ from cartlens.operators import joins
 from cartlens.operators.sampling import distinct_customers as _distinct_customers
 from cartlens.operators.sampling import sample_customers as _sample_customers
 from cartlens.plans import purchase, sample, segmentation
-from cartlens.plans.workspace import materialize, run_folder
+from cartlens.plans.workspace import materialize, reliable_checkpoint, run_folder
 from cartlens.sources import load_table, read_raw, scan_raw_order_lines, table_path
 from cartlens.streaming import jobs as streaming_jobs
 
@@ -26,11 +26,24 @@ SEED = 42
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase lines as a lazy plan, for jobs that read them once."""
     return purchase.purchase_lines_from(spark, root)
 
 
-def _vectors(spark: SparkSession, root: str) -> DataFrame:
-    return features.behavior_vectors(features.customer_features(_lines(spark, root)))
+def _shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase lines checkpointed once, for jobs that read them several times."""
+    return reliable_checkpoint(_lines(spark, root))
+
+
+def _vectors(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
+    """Behavior vectors over checkpointed features (the mean fill reads them twice)."""
+    feats = reliable_checkpoint(features.customer_features(_lines(spark, root) if lines is None else lines))
+    return features.behavior_vectors(feats)
+
+
+def _sets(spark: SparkSession, root: str) -> DataFrame:
+    """Checkpointed purchase sets: the neighbor and medoid searches read them several times."""
+    return reliable_checkpoint(features.purchase_sets(_lines(spark, root)))
 
 
 # ---------------------------------------------------------------- scans and joins
@@ -96,7 +109,7 @@ def sample_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_and_validate(spark: SparkSession, root: str) -> DataFrame:
     """The checked sample; the drift and health reports are computed and warned on."""
-    return sample.sample_and_validate(_lines(spark, root), SAMPLE_SIZE, SEED).sample
+    return sample.sample_and_validate(_shared_lines(spark, root), SAMPLE_SIZE, SEED).sample
 
 
 def prepare_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +136,7 @@ def filter_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_retention(spark: SparkSession, root: str) -> DataFrame:
-    lines = _lines(spark, root)
+    lines = _shared_lines(spark, root)
     return profiling.sample_retention(lines, _sample_customers(lines, SAMPLE_SIZE, SEED))
 
 
@@ -180,7 +193,7 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def representativeness(spark: SparkSession, root: str) -> DataFrame:
-    lines = _lines(spark, root)
+    lines = _shared_lines(spark, root)
     return quality.representativeness(lines, _sample_customers(lines, SAMPLE_SIZE, SEED))
 
 
@@ -223,36 +236,37 @@ def behavior_covariance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sparsity(spark: SparkSession, root: str) -> DataFrame:
-    return advisor.sparsity(_vectors(spark, root), _lines(spark, root))
+    lines = _shared_lines(spark, root)
+    return advisor.sparsity(_vectors(spark, root, lines), lines)
 
 
 def scale_variance(spark: SparkSession, root: str) -> DataFrame:
-    return advisor.scale_variance(_vectors(spark, root), _lines(spark, root))
+    lines = _shared_lines(spark, root)
+    return advisor.scale_variance(_vectors(spark, root, lines), lines)
 
 
 def binary_ratio(spark: SparkSession, root: str) -> DataFrame:
-    return advisor.binary_ratio(_vectors(spark, root), _lines(spark, root))
+    lines = _shared_lines(spark, root)
+    return advisor.binary_ratio(_vectors(spark, root, lines), lines)
 
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return advisor.feature_correlation(_vectors(spark, root), _lines(spark, root))
+    lines = _shared_lines(spark, root)
+    return advisor.feature_correlation(_vectors(spark, root, lines), lines)
 
 
 def recommend_metric(spark: SparkSession, root: str) -> DataFrame:
-    return advisor.recommend_metric(_vectors(spark, root), _lines(spark, root))
+    lines = _shared_lines(spark, root)
+    return advisor.recommend_metric(_vectors(spark, root, lines), lines)
 
 
 def product_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    return advisor.product_cooccurrence(_lines(spark, root))
+    return advisor.product_cooccurrence(_shared_lines(spark, root))
 
 
 # ---------------------------------------------------------------- neighbors and clustering
 
 
-def _sets(spark: SparkSession, root: str) -> DataFrame:
-    return features.purchase_sets(_lines(spark, root))
-
-
 def similar_customers(spark: SparkSession, root: str) -> DataFrame:
     """The 10 nearest customers by Jaccard distance of 100 hash-ranked probe customers."""
     return neighbors.similar_customers(_sets(spark, root), k=10, m=100, seed=SEED)
