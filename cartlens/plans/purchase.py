@@ -44,7 +44,7 @@ def purchase_lines_from(spark: SparkSession, root: str, fmt: str = "parquet") ->
     return purchase_lines(t["order_products"], t["shop_orders"], t["products"], t["departments"], t["aisles"])
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as a Parquet table at ``path`` and return the path."""
     df.write.mode(mode).parquet(path)
     return path

@@ -35,11 +35,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and read it back, cutting its lineage.
+    """Write ``df`` as Parquet at a new ``path`` and read it back, cutting its lineage.
 
-    A lost executor then recomputes from the written files, not from the inputs.
+    A lost executor then recomputes from the written files, not from the
+    inputs. An existing ``path`` is an error: nothing is ever replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

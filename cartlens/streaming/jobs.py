@@ -10,7 +10,8 @@ without losing or repeating lines:
 - ``stream_health_counts`` keeps two small running aggregates: raw counts,
   and the count of distinct (order_id, product_id) keys behind a streaming
   deduplication (its state holds the keys seen, spread over the state-store
-  partitions). Each batch overwrites the one-row results.
+  partitions). Each batch writes its one-row result to its own folder and the
+  newest batch is the answer.
 - ``stream_customer_features`` keeps one aggregation buffer per customer in
   the state store (sums, flags, and the sets of orders and products, which
   are bounded per customer) and appends every changed customer's new row,
@@ -86,13 +87,21 @@ def stream_purchase_lines(spark: SparkSession, line_folder: str, static_root: st
     return spark.read.schema(joined.schema).parquet(run.output)
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _write_each_batch(path: str):
+    """Each batch's complete result goes to its own folder; a retried batch rewrites only its own."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
 
+def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The result row of the newest batch under ``path``."""
+    batches = spark.read.option("basePath", path).parquet(f"{path}/batch=*")
+    newest = batches.agg(F.max("batch").alias("batch"))
+    return batches.join(newest, "batch", "left_semi").drop("batch")
+
+
 def stream_health_counts(spark: SparkSession, line_folder: str, run: StreamRun, pattern: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running line, null, non-binary and surplus-duplicate counts; one row with ``passed``."""
@@ -111,7 +120,7 @@ def stream_health_counts(spark: SparkSession, line_folder: str, run: StreamRun,
         queries.append(
             df.writeStream.outputMode("complete")
             .option("checkpointLocation", f"{run.checkpoint}/{name}")
-            .foreachBatch(_overwrite_each_batch(f"{run.output}/{name}"))
+            .foreachBatch(_write_each_batch(f"{run.output}/{name}"))
             .trigger(availableNow=True)
             .start()
         )
@@ -122,7 +131,7 @@ def stream_health_counts(spark: SparkSession, line_folder: str, run: StreamRun,
 
 def health_counts_table(spark: SparkSession, output: str) -> DataFrame:
     """The one-row health counts from the two running results under ``output``."""
-    row = merge_one_row_tables(spark.read.parquet(f"{output}/counts"), spark.read.parquet(f"{output}/distinct_pairs"))
+    row = merge_one_row_tables(_latest_batch(spark, f"{output}/counts"), _latest_batch(spark, f"{output}/distinct_pairs"))
     surplus = (F.col("line_count") - F.col("distinct_pairs")).cast("bigint")
     checks = ["null_order_id", "null_product_id", "null_reordered", "bad_reordered"]
     passed = (surplus == 0)
