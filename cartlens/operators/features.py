@@ -124,6 +124,23 @@ def purchase_sets(lines: DataFrame) -> DataFrame:
     )
 
 
+def department_share(lines: DataFrame) -> DataFrame:
+    """Per customer and department text: lines, and their share of the customer's lines.
+
+    Lines without a department count in the customer's total but get no row.
+    Aggregated per (customer, department) and joined to per-customer totals;
+    both sides are keyed by user_id, so the join reuses their partitioning.
+    """
+    base = lines.filter(F.col("user_id").isNotNull())
+    per_dept = base.filter(F.col("department").isNotNull()).groupBy("user_id", "department").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    totals = base.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
+    return per_dept.join(totals, "user_id").select(
+        "user_id", "department", "lines", (F.col("lines") / F.col("total")).alias("share")
+    )
+
+
 def feature_means(features: DataFrame, names: list[str] = FEATURES) -> dict[str, float]:
     """Mean of each feature over its non-null values (0.0 when all are null); one small job."""
     row = features.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in names]).first()
@@ -236,6 +253,14 @@ behavior_vectors AS (
 
 CUSTOMER_FEATURES_SQL = over_purchase_lines("SELECT * FROM customer_features", CUSTOMER_FEATURES_CTE)
 
+DEPARTMENT_SHARE_SQL = over_purchase_lines("""
+SELECT d.user_id, d.department, d.lines, CAST(d.lines AS DOUBLE) / t.total AS share
+FROM (SELECT user_id, department, count(*) AS lines FROM purchase_lines
+      WHERE user_id IS NOT NULL AND department IS NOT NULL GROUP BY 1, 2) d
+JOIN (SELECT user_id, count(*) AS total FROM purchase_lines WHERE user_id IS NOT NULL GROUP BY 1) t
+  ON t.user_id = d.user_id
+""")
+
 CATEGORY_SPREAD_SQL = over_purchase_lines("""
 SELECT user_id, count(DISTINCT department) AS distinct_departments, count(DISTINCT aisle) AS distinct_aisles
 FROM purchase_lines WHERE user_id IS NOT NULL GROUP BY user_id

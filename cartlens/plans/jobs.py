@@ -215,6 +215,11 @@ def customer_features(spark: SparkSession, root: str) -> DataFrame:
     return features.customer_features(_lines(spark, root))
 
 
+def department_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's share of lines per department."""
+    return features.department_share(_lines(spark, root))
+
+
 def category_spread(spark: SparkSession, root: str) -> DataFrame:
     return features.category_spread(_lines(spark, root))
 
