@@ -141,6 +141,19 @@ def department_share(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_rhythm(lines: DataFrame) -> DataFrame:
+    """Per customer and weekday: distinct orders placed that day and their share of the customer's orders.
+
+    Only orders with purchase lines count; each order once, however many lines.
+    """
+    orders = lines.filter(F.col("user_id").isNotNull()).select("user_id", "order_id", "order_dow").distinct()
+    per_day = orders.groupBy("user_id", "order_dow").agg(F.count(F.lit(1)).alias("orders"))
+    totals = orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
+    return per_day.join(totals, "user_id").select(
+        "user_id", "order_dow", "orders", (F.col("orders") / F.col("total")).alias("share")
+    )
+
+
 def feature_means(features: DataFrame, names: list[str] = FEATURES) -> dict[str, float]:
     """Mean of each feature over its non-null values (0.0 when all are null); one small job."""
     row = features.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in names]).first()
@@ -253,6 +266,14 @@ behavior_vectors AS (
 
 CUSTOMER_FEATURES_SQL = over_purchase_lines("SELECT * FROM customer_features", CUSTOMER_FEATURES_CTE)
 
+ORDER_RHYTHM_SQL = over_purchase_lines("""
+SELECT d.user_id, d.order_dow, d.orders, CAST(d.orders AS DOUBLE) / t.total AS share
+FROM (SELECT user_id, order_dow, count(DISTINCT order_id) AS orders FROM purchase_lines
+      WHERE user_id IS NOT NULL GROUP BY 1, 2) d
+JOIN (SELECT user_id, count(DISTINCT order_id) AS total FROM purchase_lines WHERE user_id IS NOT NULL GROUP BY 1) t
+  ON t.user_id = d.user_id
+""")
+
 DEPARTMENT_SHARE_SQL = over_purchase_lines("""
 SELECT d.user_id, d.department, d.lines, CAST(d.lines AS DOUBLE) / t.total AS share
 FROM (SELECT user_id, department, count(*) AS lines FROM purchase_lines

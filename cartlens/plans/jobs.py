@@ -220,6 +220,11 @@ def department_share(spark: SparkSession, root: str) -> DataFrame:
     return features.department_share(_lines(spark, root))
 
 
+def order_rhythm(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's orders per weekday and their share."""
+    return features.order_rhythm(_lines(spark, root))
+
+
 def category_spread(spark: SparkSession, root: str) -> DataFrame:
     return features.category_spread(_lines(spark, root))
 

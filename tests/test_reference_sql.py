@@ -52,6 +52,7 @@ CASES = {
     "customer_features": features.CUSTOMER_FEATURES_SQL,
     "category_spread": features.CATEGORY_SPREAD_SQL,
     "department_share": features.DEPARTMENT_SHARE_SQL,
+    "order_rhythm": features.ORDER_RHYTHM_SQL,
     "purchase_sets": features.PURCHASE_SETS_SQL,
     "behavior_vectors": features.BEHAVIOR_VECTORS_SQL,
     "scaled_behavior_vectors": features.SCALED_BEHAVIOR_VECTORS_SQL,
@@ -73,7 +74,7 @@ CASES = {
 ODD_CASES = [
     "join_orders", "join_products", "filter_prior", "purchase_lines", "table_profile", "eval_set_counts",
     "null_profile", "check_not_null", "check_binary", "check_duplicates", "health_report", "representativeness",
-    "quarantine_bad_lines", "customer_features", "category_spread", "department_share", "purchase_sets", "product_reach",
+    "quarantine_bad_lines", "customer_features", "category_spread", "department_share", "order_rhythm", "purchase_sets", "product_reach",
     "purchase_pairs", "behavior_vectors", "sparsity", "feature_correlation",
 ]
 
