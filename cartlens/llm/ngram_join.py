@@ -33,9 +33,6 @@ from cartlens.llm.components import connected_components
 from cartlens.llm.words import hash_words, mix, pieces, shingles
 from cartlens.plans.workspace import materialize, run_folder
 
-#: Hub rounds before the remaining pairs are listed, however many they are.
-HUB_ROUNDS = 6
-
 
 def _set_ids(found: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One 64-bit value per row for its set of shingles."""
@@ -117,8 +114,12 @@ def _least(size: Column, percent: int) -> Column:
     return F.ceil(size * percent / F.lit(100))
 
 
-def _sizes_fit(a: str, b: str, percent: int) -> Column:
-    return (100 * F.least(a, b)) >= (percent * F.greatest(a, b))
+def _can_link(left_a: str, left_b: str, size_a: str, size_b: str, percent: int) -> Column:
+    """Whether what both sets have left, from a shared shingle on, can still make a link.
+
+    This holds at the first shared shingle of every pair that links.
+    """
+    return (100 + percent) * F.least(left_a, left_b) >= percent * (F.col(size_a) + F.col(size_b))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -128,23 +129,34 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for x in ("a", "b"))
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return (
-        pairs.join(other, "b").join(one, "a").where(_sizes_fit("size_a", "size_b", percent))
+        pairs.join(other, "b").join(one, "a")
         .where((100 + percent) * shared >= percent * (F.col("size_a") + F.col("size_b")))
         .select("a", "b"))
 
 
-def _hub_pairs(groups: DataFrame, members: DataFrame, round_no: int, percent: int, folder: str) -> DataFrame:
-    """Each member with the hub of every prefix shingle of its group, and with the first member of its group."""
-    posts = groups.select("leader", "size", F.explode("prefix").alias("token"))
+def _posts(rows: DataFrame, name: str) -> DataFrame:
+    """A row per prefix shingle, with the number of repeated shingles left from there on."""
+    return (
+        rows.select(name, "size", "shared", F.posexplode("prefix").alias("at", "token"))
+        .withColumn("left", F.col("shared") - F.col("at")))
+
+
+def _hub_pairs(groups: DataFrame, members: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Members with the hubs of their group's prefix shingles, and with the first member of their group.
+
+    The hub of a shingle is the group with the fewest shingles of its own: the
+    likely original of a family of copies, and the same for most of its shingles.
+    """
+    posts = _posts(groups, "leader")
     hubs = materialize(
         posts.groupBy("token").agg(
             F.count("*").alias("n"),
-            F.min(F.struct(F.xxhash64("leader", F.lit(round_no)).alias("rank"), F.col("leader").alias("b"),
-                           F.col("size").alias("hub_size"))).alias("hub"))
-        .where("n > 1").select("token", "hub.b", "hub.hub_size"),
-        f"{folder}/hubs-{round_no}")
+            F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), F.col("leader").alias("b"),
+                           F.col("size").alias("hub_size"), F.col("left").alias("hub_left"))).alias("hub"))
+        .where("n > 1").select("token", "hub.*"),
+        f"{folder}/hubs")
     group_pairs = (
-        posts.join(hubs, "token").where("leader != b").where(_sizes_fit("size", "hub_size", percent))
+        posts.join(hubs, "token").where("leader != b").where(_can_link("left", "hub_left", "size", "hub_size", percent))
         .select("leader", "b").distinct())
     return (
         members.join(group_pairs, "leader").select(F.col("set_id").alias("a"), "b")
@@ -155,38 +167,29 @@ def _components(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """(node, component) of the classes that link with others."""
     groups = materialize(
         sets.groupBy("group").agg(
-            F.min("set_id").alias("leader"), F.first("size").alias("size"), F.first("prefix").alias("prefix")),
+            F.min("set_id").alias("leader"), F.first("size").alias("size"), F.max("shared").alias("shared"),
+            F.first("prefix").alias("prefix")),
         f"{folder}/groups")
-    members = materialize(
-        sets.select("set_id", "size", "group").join(groups.select("group", "leader"), "group").drop("group"),
-        f"{folder}/members")
-    links = None
-    for round_no in range(HUB_ROUNDS):
-        found = materialize(
-            _verified(_hub_pairs(groups, members, round_no, percent, folder), sets, percent),
-            f"{folder}/hub-links-{round_no}")
-        links = found if links is None else links.union(found)
-        labels = connected_components(links, f"{folder}/round-{round_no}")
-        posts = (
-            sets.select("set_id", "size", F.explode("prefix").alias("token"))
-            .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-            .withColumn("component", F.coalesce("component", "set_id")))
-        by_token = posts.groupBy("token", "component").agg(F.count("*").alias("n")).groupBy("token").agg(
-            F.count("*").alias("parts"), F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inner"))
-        open_tokens = materialize(by_token.where("parts > 1"), f"{folder}/open-{round_no}")
-        pairs, rows = open_tokens.select(
-            F.coalesce(F.sum((F.col("all") * F.col("all") - F.col("inner")) / 2), F.lit(0)),
-            F.coalesce(F.sum("all"), F.lit(0))).first()
-        if pairs <= 4 * rows:
-            break
-    left = materialize(posts.join(open_tokens.select("token"), "token", "left_semi"), f"{folder}/open-posts")
-    one, other = (left.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "component")))
-                  for x in ("a", "b"))
+    members = sets.select("set_id", "group").join(groups.select("group", "leader"), "group").drop("group")
+    links = materialize(
+        _verified(_hub_pairs(groups, members, percent, folder), sets, percent), f"{folder}/hub-links")
+    labels = connected_components(links, f"{folder}/hub-components")
+    posts = (
+        _posts(sets, "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .withColumn("component", F.coalesce("component", "set_id")))
+    open_tokens = materialize(
+        posts.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high").select("token"), f"{folder}/open-tokens")
+    still_open = materialize(posts.join(open_tokens, "token", "left_semi"), f"{folder}/open-posts")
+    one, other = (
+        still_open.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "left", "component")))
+        for x in ("a", "b"))
     rest = (
-        one.join(other, "token").where("component_a < component_b").where(_sizes_fit("size_a", "size_b", percent))
+        one.join(other, (one.token == other.token) & (F.col("component_a") < F.col("component_b"))
+                 & _can_link("left_a", "left_b", "size_a", "size_b", percent))
         .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
     more = materialize(_verified(rest, sets, percent), f"{folder}/other-links")
-    return labels if more.isEmpty() else connected_components(links.union(more), f"{folder}/all")
+    return labels if more.isEmpty() else connected_components(links.union(more), f"{folder}/all-components")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -216,7 +219,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     sets = materialize(
         repeated.groupBy("set_id").agg(F.sum(F.size("tokens")).alias("n"), rarest_first.alias("found"))
         .join(classes.select("set_id", "size"), "set_id").where(F.col("n") >= least)
-        .select("set_id", "size", F.col("found.tokens").alias("tokens"))
+        .select("set_id", "size", F.size("found").alias("shared"), F.col("found.tokens").alias("tokens"))
         .withColumn("prefix", F.slice("tokens", F.lit(1), (F.size("tokens") - least + 1).cast("int")))
         .withColumn("group", F.xxhash64("size", "prefix")),
         f"{folder}/sets")
