@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.llm import ngram_join
+from cartlens.llm import mixing, ngram_join, token_counts, token_ids
+from cartlens.plans.workspace import run_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +15,21 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate component of every document, at five-word shingles and a similarity of 0.75."""
     return ngram_join.near_duplicates(_table(spark, root, "documents"), width=5, percent=75)
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    return token_counts.token_counts(_table(spark, root, "documents"), limit=512)
+
+
+def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as binary token ids and summarise each from the files."""
+    folder = run_folder(spark, "token-ids")
+    token_ids.write_token_ids(_table(spark, root, "documents"), folder)
+    return token_ids.read_token_ids(spark, folder)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """What a mix of all sources takes of every document."""
+    return mixing.mix_sources(_table(spark, root, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
