@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartlens.llm import mixing, ngram_join, token_counts, token_ids
+from cartlens.llm import decontamination, mixing, ngram_join, token_counts, token_ids, toxicity, vector_search
 from cartlens.plans.workspace import run_folder
 
 
@@ -33,3 +34,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all sources takes of every document."""
     return mixing.mix_sources(_table(spark, root, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity.toxicity_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return decontamination.contained_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product."""
+    return vector_search.top_products(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
