@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import decontamination, mixing, ngram_join, token_counts, token_ids, toxicity, vector_search
+from cartlens.llm import (
+    decontamination,
+    line_dedup,
+    mixing,
+    ngram_join,
+    personal_data,
+    token_counts,
+    token_ids,
+    toxicity,
+    vector_search,
+)
 from cartlens.plans.workspace import run_folder
 
 
@@ -49,3 +59,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product."""
     return vector_search.top_products(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, and the words that would reveal it."""
+    return personal_data.span_digest(personal_data.find_personal_data(_table(spark, root, "documents")))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that earlier documents have."""
+    return line_dedup.without_repeated_lines(_table(spark, root, "documents"))
