@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import (
+    block_labeller,
     decontamination,
     line_dedup,
     mixing,
@@ -69,3 +70,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the passages that earlier documents have."""
     return line_dedup.without_repeated_lines(_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return block_labeller.main_text(_table(spark, root, "pages"))
