@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.plans.workspace import materialize, run_folder
@@ -18,6 +18,11 @@ from cartlens.plans.workspace import materialize, run_folder
 SLICES = 4096
 
 
+def _place(seed: int) -> Column:
+    """A document's place in the seeded order."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def _targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """(source, source_size, target) by water-filling.
 
@@ -61,17 +66,16 @@ def mix_sources(
     """
     folder = run_folder(docs.sparkSession, "mixing")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    place = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40))
     sized = materialize(
-        docs.select("doc_id", F.col("source").cast("string"), place.alias("place"),
+        docs.select("doc_id", F.col("source").cast("string"), _place(seed).alias("place"),
                     F.regexp_count(text, F.lit(r"[^ \t-\r]+")).cast("long").alias("size")), f"{folder}/sizes")
-    slice_of = F.floor(F.col("place") / ((1 << 40) // SLICES))
+    slice_of = F.pmod("place", F.lit(SLICES))
     slices = materialize(
         sized.groupBy("source", slice_of.alias("slice")).agg(F.sum("size").alias("slice_size")), f"{folder}/slices")
     targets = materialize(
         _targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, share, most),
         f"{folder}/targets")
-    whole = F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(most))
+    whole = F.least(F.floor(F.try_divide("target", "source_size")), F.lit(most))
     running = Window.partitionBy("source").orderBy("slice")
     planned = materialize(
         slices.join(targets, slices.source.eqNullSafe(targets.source)).drop(targets.source)
@@ -97,3 +101,15 @@ def mix_sources(
         .withColumn("copies", (F.col("whole") + F.when((F.col("whole") < most) & F.col("more"), 1).otherwise(0)).cast("int"))
         .select("doc_id", "place", "source", "size", "source_size", "target", "copies",
                 (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def mixed_documents(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 17,
+) -> DataFrame:
+    """The mix itself: each row of ``docs``, with all its columns, as often as ``mix_sources`` takes it."""
+    copies = (
+        mix_sources(docs, weights, share, most, seed).groupBy("place").agg(F.max("copies").alias("copies"))
+        .withColumnRenamed("place", "__place").withColumnRenamed("copies", "__copies"))
+    return (
+        docs.withColumn("__place", _place(seed)).join(copies, "__place")
+        .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("__copies")))).select(docs.columns))
