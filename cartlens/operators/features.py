@@ -141,17 +141,28 @@ def department_share(lines: DataFrame) -> DataFrame:
     )
 
 
+def _order_spread(lines: DataFrame, column: str) -> DataFrame:
+    """Per customer and value of an order's ``column``: distinct orders and their share of the customer's orders."""
+    orders = lines.filter(F.col("user_id").isNotNull()).select("user_id", "order_id", column).distinct()
+    per_value = orders.groupBy("user_id", column).agg(F.count(F.lit(1)).alias("orders"))
+    total = F.sum("orders").over(Window.partitionBy("user_id"))
+    return per_value.select("user_id", column, "orders", (F.col("orders") / total).alias("share"))
+
+
 def order_rhythm(lines: DataFrame) -> DataFrame:
     """Per customer and weekday: distinct orders placed that day and their share of the customer's orders.
 
     Only orders with purchase lines count; each order once, however many lines.
     """
-    orders = lines.filter(F.col("user_id").isNotNull()).select("user_id", "order_id", "order_dow").distinct()
-    per_day = orders.groupBy("user_id", "order_dow").agg(F.count(F.lit(1)).alias("orders"))
-    totals = orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
-    return per_day.join(totals, "user_id").select(
-        "user_id", "order_dow", "orders", (F.col("orders") / F.col("total")).alias("share")
-    )
+    return _order_spread(lines, "order_dow")
+
+
+def order_hours(lines: DataFrame) -> DataFrame:
+    """Per customer and hour of the day: distinct orders placed in it and their share of the customer's orders.
+
+    Only orders with purchase lines count; hours without orders have no row.
+    """
+    return _order_spread(lines, "order_hour_of_day")
 
 
 def feature_means(features: DataFrame, names: list[str] = FEATURES) -> dict[str, float]:
@@ -274,6 +285,12 @@ JOIN (SELECT user_id, count(DISTINCT order_id) AS total FROM purchase_lines WHER
   ON t.user_id = d.user_id
 """)
 
+ORDER_HOURS_SQL = over_purchase_lines("""
+SELECT user_id, order_hour_of_day, count(DISTINCT order_id) AS orders,
+       count(DISTINCT order_id) / sum(count(DISTINCT order_id)) OVER (PARTITION BY user_id) AS share
+FROM purchase_lines WHERE user_id IS NOT NULL GROUP BY 1, 2
+""")
+
 DEPARTMENT_SHARE_SQL = over_purchase_lines("""
 SELECT d.user_id, d.department, d.lines, CAST(d.lines AS DOUBLE) / t.total AS share
 FROM (SELECT user_id, department, count(*) AS lines FROM purchase_lines

@@ -225,6 +225,11 @@ def order_rhythm(spark: SparkSession, root: str) -> DataFrame:
     return features.order_rhythm(_lines(spark, root))
 
 
+def order_hours(spark: SparkSession, root: str) -> DataFrame:
+    """How each customer's orders spread over the hours of the day."""
+    return features.order_hours(_lines(spark, root))
+
+
 def category_spread(spark: SparkSession, root: str) -> DataFrame:
     return features.category_spread(_lines(spark, root))
 
@@ -323,21 +328,21 @@ def _stream_run(spark: SparkSession, job: str) -> streaming_jobs.StreamRun:
 def stream_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
     """Purchase lines built by streaming the order-line file(s) of ``root``."""
     return streaming_jobs.stream_purchase_lines(
-        spark, root, root, _stream_run(spark, "stream_purchase_lines"), pattern="order_products*"
+        spark, f"{root}/order_products*", root, _stream_run(spark, "stream_purchase_lines")
     )
 
 
 def stream_health_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running health counts over the streamed order lines of ``root``."""
     return streaming_jobs.stream_health_counts(
-        spark, root, _stream_run(spark, "stream_health_counts"), pattern="order_products*"
+        spark, f"{root}/order_products*", _stream_run(spark, "stream_health_counts")
     )
 
 
 def stream_customer_features(spark: SparkSession, root: str) -> DataFrame:
     """Customer features maintained over the streamed order lines of ``root``."""
     return streaming_jobs.stream_customer_features(
-        spark, root, root, _stream_run(spark, "stream_customer_features"), pattern="order_products*"
+        spark, f"{root}/order_products*", root, _stream_run(spark, "stream_customer_features")
     )
 
 

@@ -40,7 +40,10 @@ def checked_cast(column: str, source_type: T.DataType, target: T.DataType) -> Co
         F.lit(f"value does not fit {target.simpleString()} in column {column}: "),
         src.cast("string"),
     )
-    return F.when(src.isNotNull() & cast.isNull(), F.raise_error(message)).otherwise(cast).alias(column)
+    misfit = cast.isNull()
+    if isinstance(source_type, T.FractionalType) and isinstance(target, T.IntegralType):
+        misfit = misfit | (src != F.floor(src))  # a cast would cut the fraction
+    return F.when(src.isNotNull() & misfit, F.raise_error(message)).otherwise(cast).alias(column)
 
 
 def bind_columns(
@@ -67,7 +70,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     escape (``"12"" Pizza"``), so that binding by name happens in ``bind_columns``.
     """
     if fmt == "csv":
-        return spark.read.csv(path, header=True, escape='"', inferSchema=False)
+        return spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
     return spark.read.format(fmt).load(path)
 
 

@@ -53,6 +53,7 @@ CASES = {
     "category_spread": features.CATEGORY_SPREAD_SQL,
     "department_share": features.DEPARTMENT_SHARE_SQL,
     "order_rhythm": features.ORDER_RHYTHM_SQL,
+    "order_hours": features.ORDER_HOURS_SQL,
     "purchase_sets": features.PURCHASE_SETS_SQL,
     "behavior_vectors": features.BEHAVIOR_VECTORS_SQL,
     "scaled_behavior_vectors": features.SCALED_BEHAVIOR_VECTORS_SQL,

@@ -6,11 +6,13 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlens.operators import profiling, quality
 from cartlens.operators.sampling import sample_customers
 from cartlens.plans.purchase import purchase_lines_from
 from cartlens.sources import MissingColumnError, load_table
+from cartlens.sources.tables import checked_cast
 from fixture_tables import write_fixture
 
 
@@ -112,3 +114,11 @@ def test_filter_audit_counts_orphans(spark, fixture_root):
     audit = profiling.filter_audit(join_orders(load_table(spark, fixture_root, "order_products", "csv"),
                                                load_table(spark, fixture_root, "shop_orders", "csv"))).first()
     assert (audit["rows_before"], audit["rows_after"], audit["rows_dropped"]) == (13, 11, 2)
+
+
+@pytest.mark.parametrize(("value", "target"), [(2.7, T.LongType()), (300.0, T.ByteType())])
+def test_a_value_that_a_cast_would_change_fails(spark, value, target):
+    rows = spark.createDataFrame([(value,), (None,)], "x double")
+    with pytest.raises(Exception, match="does not fit"):
+        rows.select(checked_cast("x", T.DoubleType(), target)).collect()
+    assert rows.selectExpr("floor(x / 1000) * 1.0D as x").select(checked_cast("x", T.DoubleType(), target)).count() == 2

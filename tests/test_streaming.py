@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from cartlens.operators import features
 from cartlens.plans.purchase import purchase_lines_from
 from cartlens.sources import read_raw, scan_raw_order_lines
+from cartlens.plans import jobs
 from cartlens.streaming import jobs as streams
 from compare import spark_rows
 
@@ -83,3 +85,13 @@ def test_customer_features_stream_matches_batch(spark, sf0001):
     batch = features.customer_features(purchase_lines_from(spark, sf0001))
     assert table.count() == table.select("user_id").distinct().count()
     assert spark_rows(table) == spark_rows(batch)
+
+
+def test_stream_jobs_read_a_table_that_is_a_folder(spark, sf0001, tmp_path):
+    for table in Path(sf0001).glob("*.parquet"):
+        if table.stem != "order_products":
+            (tmp_path / table.name).symlink_to(table)
+    spark.read.parquet(f"{sf0001}/order_products.parquet").repartition(3).write.parquet(f"{tmp_path}/order_products.parquet")
+    for name in ("stream_purchase_lines", "stream_health_counts"):
+        job = getattr(jobs, name)
+        assert spark_rows(job(spark, str(tmp_path))) == spark_rows(job(spark, sf0001))
