@@ -47,8 +47,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             F.transform("starts", lambda at: F.sequence(at, at + WINDOW - 1)))).alias("covered")))
     covered = materialize(covered, f"{folder}/covered")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
+    # What is covered grows with the corpus, so it is never broadcast, however small it looks.
     return (
-        keyed.join(covered, "row", "left").withColumn("lines", lines)
+        keyed.join(covered.hint("merge"), "row", "left").withColumn("lines", lines)
         .select("doc_id",
                 F.when(F.col("covered").isNull(), F.col("text"))
                 .otherwise(F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")).alias("text"),
