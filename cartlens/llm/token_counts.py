@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,37 @@ class CountTransducer:
         return total
 
 
+class Counter:
+    """Counts the tokens of batches of texts; each distinct chunk is read once."""
+
+    def __init__(self, tokenizer: str) -> None:
+        self.splitter = Splitter(Tokenizer.from_str(tokenizer))
+        self.transducer = CountTransducer(json.loads(tokenizer))
+        self.known: dict[int, int] = {}
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        split = self.splitter.split(texts)
+        if len(self.known) > MOST_CHUNKS:
+            self.known.clear()
+        counts = np.empty(len(split.hashes), np.int64)
+        for k, value in enumerate(split.hashes.tolist()):
+            count = self.known.get(value)
+            if count is None:
+                start, end = split.pieces[k]
+                chunk = split.text[start:end]
+                count = 1 if chunk in self.splitter.special else self.transducer.count(chunk.encode())
+                self.known[value] = count
+            counts[k] = count
+        sums = np.concatenate(([0], np.cumsum(counts[split.codes])))
+        return np.diff(sums[split.first])
+
+
+@lru_cache(maxsize=1)
+def _counter(tokenizer: str) -> Counter:
+    """The counter of a worker; its later tasks use the states and chunks of earlier ones."""
+    return Counter(tokenizer)
+
+
 def token_counts(docs: DataFrame, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
     """Bytes and tokens of every text, and whether it has more than ``limit`` tokens.
 
@@ -112,25 +144,11 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, limit: int = 512
     shipped = docs.sparkSession.sparkContext.broadcast(file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = Splitter(Tokenizer.from_str(shipped.value))
-        transducer = CountTransducer(json.loads(shipped.value))
-        known = {}
+        counter = _counter(shipped.value)
         for batch in pieces(batches, "text"):
             texts = pc.fill_null(batch.column("text"), "")
-            split = splitter.split(texts.to_pylist())
-            if len(known) > MOST_CHUNKS:
-                known.clear()
-            counts = np.empty(len(split.hashes), np.int64)
-            for k, value in enumerate(split.hashes.tolist()):
-                count = known.get(value)
-                if count is None:
-                    start, end = split.pieces[k]
-                    chunk = split.text[start:end]
-                    count = known[value] = 1 if chunk in splitter.special else transducer.count(chunk.encode())
-                counts[k] = count
-            sums = np.concatenate(([0], np.cumsum(counts[split.codes])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pc.binary_length(texts).cast(pa.int64()), pa.array(np.diff(sums[split.first]))],
+                [batch.column("doc_id"), pc.binary_length(texts).cast(pa.int64()), pa.array(counter.count(texts.to_pylist()))],
                 ["doc_id", "n_bytes", "n_tokens"])
 
     return (
