@@ -10,8 +10,10 @@ number of tokens before them in that part; parts are in ascending order too.
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +85,12 @@ class Encoder:
         return ids, np.diff(sums[split.first])
 
 
+@lru_cache(maxsize=1)
+def _encoder(job: str, tokenizer: str) -> Encoder:
+    """The encoder of a worker for one job, whose later tasks find the pieces that earlier ones have encoded."""
+    return Encoder(Tokenizer.from_str(tokenizer))
+
+
 def write_token_ids(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 2) -> None:
     """Write the token ids of every text, ``end_id`` after each, to a new ``folder``.
 
@@ -94,9 +102,10 @@ def write_token_ids(docs: DataFrame, folder: str, tokenizer: str | None = None,
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_text(docs.sparkSession, path))
+    job = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Tokenizer.from_str(shipped.value))
+        encoder = _encoder(job, shipped.value)
         part, start = TaskContext.get().partitionId(), 0
         for batch in pieces(batches, "text"):
             ids, lengths = encoder.encode(pc.fill_null(batch.column("text"), "").to_pylist())
