@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -126,8 +127,8 @@ class Counter:
 
 
 @lru_cache(maxsize=1)
-def _counter(tokenizer: str) -> Counter:
-    """The counter of a worker; its later tasks use the states and chunks of earlier ones."""
+def _counter(job: str, tokenizer: str) -> Counter:
+    """The counter of a worker for one job, whose later tasks use the states and chunks of earlier ones."""
     return Counter(tokenizer)
 
 
@@ -142,9 +143,10 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, limit: int = 512
     """
     file = tokenizer_text(docs.sparkSession, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     shipped = docs.sparkSession.sparkContext.broadcast(file)
+    job = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(shipped.value)
+        counter = _counter(job, shipped.value)
         for batch in pieces(batches, "text"):
             texts = pc.fill_null(batch.column("text"), "")
             yield pa.RecordBatch.from_arrays(
