@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.words import NON_WORD, hash_words, mix, pieces
@@ -88,30 +88,28 @@ def train(labelled: DataFrame, how: Ftrl = Ftrl()) -> tuple[np.ndarray, np.ndarr
     return np.array(list(model), np.int64), np.array(list(model.values()), float), intercept
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> DataFrame:
-    """Toxicity score of every document by a model learned from labelled ones.
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
-    Takes ``doc_id`` and ``text``, and labels as ``doc_id`` and ``toxic`` (0 or
-    1). A fifth of the ids, by CRC-32, is held out: their labels are never
-    used. Of the others at most ``most_labelled``, chosen by hash, are learned
-    from; rows without text or label are left out. Every row of ``docs`` gets a
-    score from its text alone; null and empty texts get that of a text without
-    words. Without any labels all scores are 0.5.
 
-    Returns doc_id, held_out, score and predicted (1 from a score of 0.5 on,
-    without labels 0).
-    """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+def learn(
+    docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED,
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Fit on the labelled documents that ``toxicity_scores`` learns from: features, weights, intercept."""
     place = F.xxhash64("doc_id")
     chosen = (
-        labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out)
+        labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~_held_out())
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
         .withColumn("place", place).orderBy("place", "doc_id").limit(most_labelled))
-    labelled = (
+    return train(
         docs.where("text is not null").select("doc_id", F.col("text").cast("string"))
         .join(F.broadcast(chosen), "doc_id").select("text", "label", "place"))
-    at, weights, intercept = train(labelled)
+
+
+def scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
+    """doc_id, score and predicted of every row, from its text alone."""
+    at, weights, intercept = model
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << BITS)
@@ -121,11 +119,27 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = MOS
             telling = table[found] != 0
             keys = np.unique(rows[telling] << BITS | found[telling])
             sums = np.bincount(keys >> BITS, table[keys & ((1 << BITS) - 1)], batch.num_rows) + intercept
-            scores = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], ["doc_id", "score"])
 
     return (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .mapInArrow(run, "doc_id long, score double")
-        .select("doc_id", held_out.alias("held_out"), "score",
-                ((F.col("score") >= 0.5) & F.lit(len(at) > 0)).cast("int").alias("predicted")))
+        .withColumn("predicted", ((F.col("score") >= 0.5) & F.lit(len(at) > 0)).cast("int")))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> DataFrame:
+    """Toxicity score of every document by a model learned from labelled ones.
+
+    Takes ``doc_id`` and ``text``, and labels as ``doc_id`` and ``toxic`` (0 or
+    1). A fifth of the ids, by CRC-32, is held out: their labels are never
+    used. Of the others at most ``most_labelled``, chosen by hash, are learned
+    from; rows without text or label are left out. Every row of ``docs`` gets a
+    score from its text alone; null and empty texts get that of a text without
+    words. Without any labels all scores are 0.5.
+
+    Returns doc_id, held_out, score and predicted (1 from a score of 0.5 on,
+    without labels 0).
+    """
+    return scores(docs, learn(docs, labels, most_labelled)).select(
+        "doc_id", _held_out().alias("held_out"), "score", "predicted")

@@ -4,6 +4,8 @@ Toxic documents go, one document of each group of near duplicates stays,
 documents that contain benchmark items go, the sources are mixed to their
 target weights, and the mix is written as token ids. Every stage gets the table
 that the one before it has written, so a failure costs one stage.
+
+Documents are judged row by row: rows may repeat a doc_id or have none.
 """
 
 from __future__ import annotations
@@ -11,30 +13,51 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.llm import decontamination, mixing, ngram_join, token_ids, toxicity
 from cartlens.plans.workspace import materialize, run_folder
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose doc_id is not among ``ids``; rows without a doc_id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame, job: str) -> DataFrame:
+    """The rows of ``docs``, each with a ``__key`` of its own; written, so that a row read again has the same key."""
+    return materialize(
+        docs.withColumn("__key", F.monotonically_increasing_id()), f"{run_folder(docs.sparkSession, job)}/keyed")
+
+
+def _texts(keyed: DataFrame) -> DataFrame:
+    """What operators judge: the texts, with the row's key in place of the doc_id."""
+    return keyed.select(F.col("__key").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows whose key is not among the doc_ids of ``found``."""
+    return keyed.join(found.select(F.col("doc_id").alias("__key")).distinct(), "__key", "left_anti").drop("__key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that are scored as toxic."""
-    labels = spark.read.parquet(f"{root}/labels.parquet")
-    return _without(docs, toxicity.toxicity_scores(docs, labels).where("predicted = 1"))
+    keyed = _keyed(docs, "toxic")
+    model = toxicity.learn(keyed, spark.read.parquet(f"{root}/labels.parquet"))
+    return _without(keyed, toxicity.scores(_texts(keyed), model).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, ngram_join.near_duplicates(docs).where("component_id != doc_id"))
+    """Keep one document of each group of near duplicates: that with the smallest id, or any if none has an id."""
+    keyed = _keyed(docs, "distinct")
+    groups = ngram_join.near_duplicates(_texts(keyed)).select(F.col("doc_id").alias("__key"), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "__key")
+    kept = (
+        groups.join(keyed.select("__key", "doc_id"), "__key")
+        .groupBy("component_id").agg(F.min_by("__key", by_id).alias("__key")))
+    return keyed.join(kept.select("__key"), "__key", "left_semi").drop("__key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
-    return _without(docs, decontamination.contained_items(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
+    keyed = _keyed(docs, "unleaked")
+    return _without(
+        keyed, decontamination.contained_items(_texts(keyed), spark.read.parquet(f"{root}/benchmark.parquet")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
