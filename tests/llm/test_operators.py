@@ -217,6 +217,13 @@ def test_blocks_of_untidy_markup():
     assert [(block.path, block.text) for block in found] == [(("p",), "A&B"), (("p",), "c de"), (("div", ".ad", ".top"), "f")]
 
 
+@pytest.mark.parametrize("tag", [
+    "<svg-icon name='x'></svg-icon>", "<title-bar>", "<svg/>", "<svg class='a>b' />", '<MATH display="block"/>',
+    "<svg a='/>'><text>no</text></svg>", "<title>no</title >", "<script/>no</script>"])
+def test_text_after_elements_without_text_stays(tag):
+    assert [block.text for block in html_blocks.blocks(f"<p>before</p>{tag}<p>after</p>")] == ["before", "after"]
+
+
 def test_empty_tables(spark, odd_docs, scratch_dir):
     none = odd_docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
