@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 Words can reveal them too: if a word hardly occurs but in texts with a certain
-address, it points to that address even when the address itself is gone. How
-much a term discloses about a value is their pointwise mutual information, as a
+address, it points to that address even when the address itself is gone, or was
+never in the text. How much a term discloses about a value is their pointwise mutual information, as a
 share of the value's own information; 1 means that the term occurs with the
 value only. Both are estimated over the whole corpus.
 """
@@ -67,9 +67,13 @@ def _base_spans(text: Column) -> Column:
         for kind, pattern in PATTERNS.items()))
 
 
+def _distinct_words() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+
+
 def _revealing_terms(texts: DataFrame, found: DataFrame, disclosure: float, support: int, folder: str) -> DataFrame:
-    """(value, term) where the term discloses the protected value; equal texts count once."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    """The terms that disclose a protected value; equal texts count once."""
+    words = _distinct_words()
     values = found.select("content", "text", F.explode(F.array_distinct("spans.value")).alias("value"))
     known = materialize(
         values.groupBy("value").agg(F.count_distinct("content").alias("n_value")).where(F.col("n_value") >= support),
@@ -84,7 +88,7 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, disclosure: float, supp
         .groupBy("term", "content").agg(F.lit(1)).groupBy("term").agg(F.count("*").alias("n_term")))
     n = F.lit(float(texts.select("content").distinct().count()))
     shared = F.log(F.col("n_both") * n / (F.col("n_value") * F.col("n_term"))) / F.log(n / F.col("n_value"))
-    return together.join(counts, "term").where(shared >= disclosure).select("value", "term")
+    return together.join(counts, "term").where(shared >= disclosure).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
@@ -92,8 +96,9 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int =
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Spans are ordered
     by kind, as in PATTERNS and then "term", and by start. A term span is a word
-    that discloses at least the share ``disclosure`` of a value in the same
-    text; only values and pairs seen in ``support`` different texts are judged.
+    that discloses at least the share ``disclosure`` of a value, whether or not
+    its text holds the value too; only values and pairs seen in ``support``
+    different texts are judged.
     Null and empty texts have no spans. Repeated rows give repeated results.
     ``row`` is a hash of doc_id and text.
     """
@@ -105,22 +110,22 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int =
         texts.select("doc_id", "row", "content", _base_spans(F.col("text")).alias("spans"), "text")
         .withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), f"{folder}/base")
     found = base.where("text is not null")
-    revealing = _revealing_terms(texts, found, disclosure, support, folder)
-    by_row = (
-        found.select("row", F.explode(F.array_distinct("spans.value")).alias("value")).distinct()
-        .join(revealing, "value").groupBy("row").agg(F.collect_set("term").alias("terms")))
+    revealing = materialize(_revealing_terms(texts, found, disclosure, support, folder), f"{folder}/revealing")
+    by_row = materialize(
+        texts.select("row", F.explode(_distinct_words()).alias("term")).join(revealing, "term")
+        .groupBy("row").agg(F.collect_set("term").alias("terms")), f"{folder}/terms-by-row")
+    more = materialize(
+        texts.join(by_row, "row")
+        .select("row", F.filter(spans(F.col("text"), "term", WORD), lambda word: F.array_contains(
+            "terms", F.lower(word["value"]))).alias("more")).dropDuplicates(["row"]), f"{folder}/terms-found")
 
     def apart(word: Column) -> Column:
         return ~F.exists("spans", lambda x: (x["start"] < word["end"]) & (word["start"] < x["end"]))
 
-    more = materialize(
-        found.dropDuplicates(["row"]).join(by_row, "row")
-        .select("row", F.filter(spans(F.col("text"), "term", WORD), lambda word: F.array_contains(
-            "terms", F.lower(word["value"])) & apart(word)).alias("more")), f"{folder}/terms-found")
     return (
         base.select("doc_id", "row", "spans").join(more, "row", "left")
         .select("doc_id", "row", F.when(F.col("more").isNull(), F.col("spans")).otherwise(
-            F.concat("spans", "more")).alias("spans")))
+            F.concat("spans", F.filter("more", apart))).alias("spans")))
 
 
 def without_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:

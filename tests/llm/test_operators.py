@@ -149,6 +149,17 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[0].endswith("  writes to [EMAIL] from [IP]") and clean[4] == rows[4][1]
 
 
+def test_revealing_terms_are_found_without_their_value(spark):
+    rng = random.Random(10)
+    rows = [(k, f"{_words(rng, 20)} Zanzibar writes to jo@example.org", None) for k in range(4)]
+    rows += [(k, f"{_words(rng, 20)} writes to", None) for k in range(4, 40)]
+    rows += [(40, "é ZANZIBAR came", None), (None, "10.0.0.1 zanzibar", None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = {r.doc_id: r.spans for r in personal_data.span_digest(personal_data.find_personal_data(docs)).collect()}
+    assert (found[40], found[None], found[4]) == ("term:2:10", "ip:0:8,term:9:17", "")
+    assert {r.doc_id: r.text for r in personal_data.without_personal_data(docs).collect()}[40] == "é  came"
+
+
 def test_mix_meets_targets(spark, odd_docs):
     rng = random.Random(6)
     rows = [(k, _words(rng, rng.randint(0, 30)), rng.choice(["a", "b", "b", "c", "c", "c", "c", None])) for k in range(900)]
