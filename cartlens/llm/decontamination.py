@@ -1,13 +1,17 @@
 """Find documents that contain benchmark items, even with their passages in another order.
 
-Documents and items that share a run of five words are compared by greedy
-string tiling: the longest run of words that both still have free is marked as
-a tile, again and again, down to a shortest length. An item counts as contained
-if tiles cover enough of its words.
+Documents and items are compared by greedy string tiling: the longest run of
+words that both still have free is marked as a tile, again and again, down to a
+shortest length. An item counts as contained if tiles cover enough of its words.
+
+Only pairs that can reach this are compared. Tiles that cover n words of an item
+hold at least n / 3 of its runs of three words, the shortest tile; so a document
+must have that many of them, and one at least of the item's rarest.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.words import NON_WORD, hash_words, pieces, span_hashes
 
-SEED_WORDS = 5
 SHORTEST_TILE = 3
 #: Benchmark text that is shipped to the tasks at once, in bytes; more is compared in several passes.
 BLOCK_BYTES = 16 << 20
@@ -45,15 +48,25 @@ def covered_words(item: np.ndarray, text: np.ndarray, shortest: int = SHORTEST_T
     return int((~free_item).sum())
 
 
+def _seeds(runs: list[np.ndarray], least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted runs, and the item of each, of which a text has one at least if it has ``least`` runs of the item."""
+    sizes = np.array([len(own) for own in runs])
+    found, items = np.concatenate(runs), np.repeat(np.arange(len(runs)), sizes)
+    _, which, often = np.unique(found, return_inverse=True, return_counts=True)
+    rarest_first = np.lexsort((often[which], items))
+    place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    chosen = rarest_first[place <= (sizes - least)[items]]
+    chosen = chosen[np.argsort(found[chosen], kind="stable")]
+    return found[chosen], items[chosen]
+
+
 def _compared(docs: DataFrame, items: list[tuple[int, str]], coverage: float) -> DataFrame:
     """The contained items of one block of the benchmark."""
     words = hash_words(pa.array([text for _, text in items], pa.string()), NON_WORD)
     by_item = np.split(words.hashes, words.first[1:-1])
-    seeds = [np.unique(windows(item, SEED_WORDS)) for item in by_item]
-    seed_items = np.repeat(np.arange(len(items)), [len(x) for x in seeds])
-    seeds = np.concatenate(seeds)
-    order = np.argsort(seeds, kind="stable")
-    seeds, seed_items = seeds[order], seed_items[order]
+    runs = [windows(item, SHORTEST_TILE) for item in by_item]
+    least = np.array([max(1, math.ceil(math.ceil(coverage * len(item)) / SHORTEST_TILE)) for item in by_item])
+    seeds, seed_items = _seeds(runs, least)
     ids = [item_id for item_id, _ in items]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,16 +74,19 @@ def _compared(docs: DataFrame, items: list[tuple[int, str]], coverage: float) ->
         likely[seeds >> np.uint64(44)] = True
         for batch in pieces(batches, "text"):
             text = hash_words(batch.column("text"), NON_WORD)
-            grams = windows(text.hashes, SEED_WORDS)
+            grams = windows(text.hashes, SHORTEST_TILE)
             at = np.flatnonzero(likely[grams >> np.uint64(44)])
             low, high = (np.searchsorted(seeds, grams[at], side) for side in ("left", "right"))
             rows = np.searchsorted(text.first, at, "right") - 1
-            inside = (high > low) & (at + SEED_WORDS <= text.first[rows + 1])
+            inside = (high > low) & (at + SHORTEST_TILE <= text.first[rows + 1])
             pairs = {(row, item) for row, a, b in zip(rows[inside].tolist(), low[inside], high[inside], strict=True)
                      for item in seed_items[a:b].tolist()}
             out: dict[str, list] = {"doc_id": [], "item_id": [], "item_words": [], "covered_words": []}
             for row, item in sorted(pairs):
-                found = covered_words(by_item[item], text.hashes[text.first[row] : text.first[row + 1]])
+                start, end = text.first[row : row + 2]
+                if np.isin(runs[item], grams[start : end - SHORTEST_TILE + 1]).sum() < least[item]:
+                    continue
+                found = covered_words(by_item[item], text.hashes[start:end])
                 if found >= coverage * len(by_item[item]):
                     for name, value in zip(out, (batch.column("doc_id")[row].as_py(), ids[item],
                                                  len(by_item[item]), found), strict=True):
@@ -87,10 +103,10 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.7
 
     Takes ``doc_id`` and ``text`` of documents, ``item_id`` and ``text`` of the
     benchmark; other columns are ignored. Words are lower-cased and free of
-    punctuation. Items of fewer than five words can't be told from ordinary
-    phrases and are never found; the same holds for null texts. Repeated rows
-    of documents and items give repeated results. A benchmark of any size is
-    compared in full, block by block.
+    punctuation. Items of fewer than three words, the shortest tile, are never
+    found; the same holds for null texts. Repeated rows of documents and items
+    give repeated results. A benchmark of any size is compared in full, block
+    by block.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]

@@ -120,6 +120,18 @@ def test_reordered_benchmark_items_are_found(spark):
     assert [(r.doc_id, r.item_id, r.coverage) for r in decontamination.contained_items(docs, items).collect()] == [(1, 1, 1.0)]
 
 
+def test_no_item_that_tiles_cover_is_missed(spark):
+    item, rows, wanted = [f"w{k}" for k in range(15)], [(9000, "x w3 w1, w2 W3 w4 y", None)], {(9000, 2)}
+    for doc_id, changed in enumerate(itertools.combinations(range(15), 3)):
+        rows.append((doc_id, " ".join("x" if k in changed else word for k, word in enumerate(item)), None))
+        text = np.array([99 if k in changed else k for k in range(15)], np.uint64)
+        if decontamination.covered_words(np.arange(15, dtype=np.uint64), text) >= 0.75 * 15:
+            wanted.add((doc_id, 1))
+    items = spark.createDataFrame([(1, " ".join(item)), (2, "w1 w2 w3 w4")], "item_id long, text string")
+    found = decontamination.contained_items(spark.createDataFrame(rows, DOCS), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.item_id == 1 or r.doc_id == 9000} == wanted and len(wanted) == 88
+
+
 def test_tiles_are_longest_first_and_never_overlap():
     item, text = np.arange(10, dtype=np.uint64), np.array([0, 1, 2, 3, 99, 2, 3, 4, 5, 6, 98, 7, 8], np.uint64)
     assert decontamination.covered_words(item, text) == 5  # 2-6; what is left of 0-3 and 7-8 is too short
