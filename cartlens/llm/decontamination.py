@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.words import NON_WORD, hash_words, pieces, span_hashes
+from cartlens.llm.words import NON_WORD, hash_words, pieces, run_hashes
 
 SHORTEST_TILE = 3
 #: Benchmark text that is shipped to the tasks at once, in bytes; more is compared in several passes.
@@ -29,7 +29,7 @@ BLOCK_BYTES = 16 << 20
 def windows(words: np.ndarray, length: int) -> np.ndarray:
     """Karp-Rabin hashes of all runs of ``length`` words."""
     starts = np.arange(max(0, len(words) - length + 1))
-    return span_hashes(words, starts, starts + length)
+    return run_hashes(words, starts, starts + length)
 
 
 def covered_words(item: np.ndarray, text: np.ndarray, shortest: int = SHORTEST_TILE) -> int:
@@ -41,7 +41,7 @@ def covered_words(item: np.ndarray, text: np.ndarray, shortest: int = SHORTEST_T
             if not free_item[start : start + length].all():
                 continue
             for at in np.flatnonzero(theirs == ours[start]).tolist():
-                if free_text[at : at + length].all():
+                if free_text[at : at + length].all() and (text[at : at + length] == item[start : start + length]).all():
                     free_item[start : start + length] = False
                     free_text[at : at + length] = False
                     break

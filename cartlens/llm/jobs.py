@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from cartlens.llm import (
     block_labeller,
     decontamination,
+    exact_dedup,
     line_dedup,
     mixing,
     ngram_join,
     personal_data,
+    ranked_search,
+    token_alignment,
     token_counts,
     token_ids,
     toxicity,
@@ -75,3 +78,20 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return block_labeller.main_text(_table(spark, root, "pages"))
+
+
+def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, which of the equal texts stays."""
+    return exact_dedup.exact_duplicates(_table(spark, root, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
+
+
+def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return token_alignment.aligned_tokens(_table(spark, root, "documents")).select(
+        "doc_id", F.size("a").cast("long").alias("n_a"), F.size("b").cast("long").alias("n_b"),
+        "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cartlens.llm.words import mix, span_hashes
+from cartlens.llm.words import mix, places, sum_hashes
 
 UNKNOWN, LETTER, NUMBER, OTHER, WHITE, SPACE, NONE = range(7)
 #: What may follow an apostrophe as a piece of its own.
@@ -31,6 +31,24 @@ class Split(NamedTuple):
     text: str
 
 
+def distinct_pieces(text: str, points: np.ndarray, begins: np.ndarray, rows: np.ndarray) -> Split:
+    """Name the pieces of ``text``, which begin at ``begins`` and leave nothing out."""
+    ends = np.append(begins[1:], len(points))[: len(begins)]
+    place = places(len(points), begins).astype(np.uint64)
+    codes, hashes = pd.factorize(sum_hashes(mix((place << np.uint64(21) | points) + np.uint64(1)), begins, ends))
+    where = np.empty(len(hashes), np.int64)
+    where[codes[::-1]] = np.arange(len(codes))[::-1]
+    return Split(hashes, list(zip(begins[where].tolist(), ends[where].tolist(), strict=True)), codes,
+                 np.searchsorted(begins, rows), text)
+
+
+def code_points(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
+    """All texts as one, its code points, and where each text begins; the end follows."""
+    text = "".join(texts)
+    rows = np.concatenate(([0], np.cumsum([len(x) for x in texts], dtype=np.int64)))
+    return text, np.frombuffer(text.encode("utf-32-le"), np.uint32), rows
+
+
 class Splitter:
     """Splits texts as the tokenizer's own pre-tokenizer does."""
 
@@ -38,7 +56,8 @@ class Splitter:
         self.tokenizer = tokenizer
         self.classes = np.zeros(0x110000, np.uint8)
         self.classes[ord(" ")] = SPACE
-        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.special = [] if tokenizer.encode_special_tokens else [
+            token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def _learn(self, points: np.ndarray) -> None:
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
@@ -48,9 +67,7 @@ class Splitter:
                  if len(split(beside + chr(point))) == 1), WHITE)
 
     def split(self, texts: list[str]) -> Split:
-        text = "".join(texts)
-        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        rows = np.concatenate(([0], np.cumsum([len(x) for x in texts], dtype=np.int64)))
+        text, points, rows = code_points(texts)
         kinds = self.classes[points]
         if not kinds.all():
             self._learn(points[kinds == UNKNOWN])
@@ -72,13 +89,7 @@ class Splitter:
         starts = np.where(white, (before < WHITE) | (before == NONE) | word_next, (before != kinds) & (before != SPACE))
         self._suffixes(points, starts, cut)
         starts &= ~inside
-        begins = np.flatnonzero(starts)
-        ends = np.append(begins[1:], len(points))[: len(begins)]
-        codes, hashes = pd.factorize(span_hashes(mix(points.astype(np.uint64) + np.uint64(1)), begins, ends))
-        where = np.empty(len(hashes), np.int64)
-        where[codes[::-1]] = np.arange(len(codes))[::-1]
-        return Split(hashes, list(zip(begins[where].tolist(), ends[where].tolist(), strict=True)), codes,
-                     np.searchsorted(begins, rows), text)
+        return distinct_pieces(text, points, np.flatnonzero(starts), rows)
 
     @staticmethod
     def _suffixes(points: np.ndarray, starts: np.ndarray, cut: np.ndarray) -> None:

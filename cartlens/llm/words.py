@@ -27,11 +27,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Places in a word that have byte values of their own.
+_PLACES = 256
+
+
 def _byte_values() -> np.ndarray:
-    """A random 64-bit value per byte; A-Z share those of a-z."""
-    values = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _BASE)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return values
+    """A random 64-bit value per byte and place in a word; A-Z share those of a-z."""
+    values = mix(np.arange(1, 256 * _PLACES + 1, dtype=np.uint64) * _BASE).reshape(_PLACES, 256)
+    values[:, ord("A") : ord("Z") + 1] = values[:, ord("a") : ord("z") + 1]
+    return values.ravel()
 
 
 _VALUES = _byte_values()
@@ -53,14 +57,32 @@ class _Powers:
         return cls.up, cls.down
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each span, whatever its place."""
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rolling hash of ``values[start:end]`` for each span; spans may overlap.
+
+    Long runs built from few values on purpose can share a hash, so callers
+    compare the values where that matters.
+    """
     up, down = _Powers.upto(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def places(n: int, starts: np.ndarray) -> np.ndarray:
+    """For each of ``n`` letters, its distance from the last start before it."""
+    begin = np.zeros(n, np.int64)
+    begin[starts] = starts
+    return np.arange(n) - np.maximum.accumulate(begin)
+
+
+def sum_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span from values that already depend on their place in it."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return mix(sums[ends] - sums[starts] + (ends - starts).astype(np.uint64))
+
+
 class Words(NamedTuple):
     """Words of a piece of a text column. ``first[r]:first[r + 1]`` are those of row ``r``."""
 
@@ -93,7 +115,11 @@ def hash_words(column: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     after = np.concatenate((inside[1:], [False])) & ~new_row[1:]
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    return Words(span_hashes(_VALUES[data], starts, ends), np.searchsorted(starts, offsets))
+    place = places(len(data), starts)
+    values = _VALUES[(place % _PLACES) << 8 | data]
+    far = np.flatnonzero(place >= _PLACES)
+    values[far] = mix(values[far] + (place[far] // _PLACES).astype(np.uint64) * _BASE)
+    return Words(sum_hashes(values, starts, ends), np.searchsorted(starts, offsets))
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
