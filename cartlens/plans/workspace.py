@@ -9,10 +9,17 @@ own fresh sub-folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: The folder of the innermost ``passing_tables``.
+_passing: ContextVar[str | None] = ContextVar("passing tables", default=None)
+
+
 class NoCheckpointDirError(RuntimeError):
     """The session names no shared checkpoint folder."""
 
@@ -31,7 +38,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint folder."""
-    return f"{checkpoint_root(spark)}/cartlens/{job}/{uuid.uuid4().hex}"
+    return f"{_passing.get() or checkpoint_root(spark) + '/cartlens'}/{job}/{uuid.uuid4().hex}"
+
+
+def remove_tables(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of intermediate tables that this run has written and no longer reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the run folders taken inside when it ends; what was made from them must be written by then."""
+    folder = f"{checkpoint_root(spark)}/cartlens/passing/{uuid.uuid4().hex}"
+    before = _passing.set(folder)
+    try:
+        yield
+    finally:
+        _passing.reset(before)
+        remove_tables(spark, folder)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
