@@ -7,8 +7,8 @@ The join is a grouped prefix join. A document can only link with another if one
 of its rarest shingles (its prefix) occurs there too, so:
 
 1. Documents with equal sets become one class. Only classes are compared.
-2. Shingles are counted over the whole corpus, dealt out by hash in packed
-   blocks. Shingles of a single class can't be shared, so a class needs only
+2. Shingles are counted over the whole corpus, dealt out by hash to bins of
+   a bounded size. Shingles of a single class can't be shared, so a class needs only
    its repeated ones, and drops out when these can't reach the threshold.
 3. Classes with equal prefix and size form one group. Groups that share a
    prefix shingle and whose sizes allow a link are candidates.
@@ -31,7 +31,11 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.components import connected_components
 from cartlens.llm.words import hash_words, mix, pieces, shingles
-from cartlens.plans.workspace import materialize, run_folder
+from cartlens.plans.workspace import materialize, remove_tables, run_folder
+
+
+#: Shingles per bin, about; a task reads a bin whole.
+BIN_SHINGLES = 1 << 21
 
 
 def _set_ids(found: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -53,18 +57,18 @@ def _profiles(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _dealt(width: int, bins: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Shingles packed by bin: 32-bit keys, and the sets that they belong to as runs."""
+    """Shingles packed by bin, and the sets that they belong to as runs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets of a task are sent once
         for batch in pieces(batches, "text"):
             found, first = shingles(hash_words(batch.column("text")), width)
             ids = _set_ids(found, first)
-            new = np.array([len(seen) < len(seen | {x}) and not seen.add(x) for x in ids.tolist()], bool)
+            new = np.array([x not in seen and not seen.add(x) for x in ids.tolist()], bool)
             rows = np.repeat(np.arange(len(ids)), np.diff(first))
             found, rows = found[new[rows]], rows[new[rows]]
             bin_of = ((found >> np.uint64(32)) % np.uint64(bins)).astype(np.int32)
             order = np.argsort(bin_of, kind="stable")
-            found, rows, bin_of = found[order].astype(np.uint32), rows[order], bin_of[order]
+            found, rows, bin_of = found[order], rows[order], bin_of[order]
             cuts = np.searchsorted(bin_of, np.arange(bins + 1))
             out: dict[str, list] = {"bin": [], "keys": [], "sets": [], "runs": []}
             for b in np.unique(bin_of).tolist():
@@ -80,10 +84,9 @@ def _dealt(width: int, bins: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 def _repeated(table: pa.Table) -> pa.Table:
-    """Of one bin, the shingles that several sets hold: per set, the shingles and their numbers of sets."""
-    bin_no = table.column("bin")[0].as_py()
+    """Of one bin, the shingles that several sets hold: a row for each with each of its sets, and their number."""
     joined = {name: b"".join(table.column(name).to_pylist()) for name in ("keys", "sets", "runs")}
-    keys = np.frombuffer(joined["keys"], np.uint32)
+    keys = np.frombuffer(joined["keys"], np.uint64)
     sets = np.repeat(np.frombuffer(joined["sets"], np.int64), np.frombuffer(joined["runs"], np.int32))
     order = np.argsort(keys)
     same = keys[order][1:] == keys[order][:-1]
@@ -96,17 +99,7 @@ def _repeated(table: pa.Table) -> pa.Table:
     _, at, counts = np.unique(keys, return_inverse=True, return_counts=True)
     spread = counts[at]
     shared = spread > 1
-    keys, sets, spread = keys[shared], sets[shared], spread[shared]
-    order = np.argsort(sets, kind="stable")
-    keys, sets, spread = keys[order], sets[order], spread[order]
-    starts = np.flatnonzero(np.concatenate(([True], sets[1:] != sets[:-1]))[: len(sets)])
-    offsets = pa.array(np.append(starts, len(sets)).astype(np.int32))
-    tokens = keys.astype(np.int64) | (np.int64(bin_no) << np.int64(32))
-    return pa.table({
-        "set_id": pa.array(sets[starts]),
-        "tokens": pa.ListArray.from_arrays(offsets, pa.array(tokens)),
-        "spread": pa.ListArray.from_arrays(offsets, pa.array(spread.astype(np.int32))),
-    })
+    return pa.table({"set_id": sets[shared], "token": keys[shared].view(np.int64), "spread": spread[shared]})
 
 
 def _least(size: Column, percent: int) -> Column:
@@ -204,26 +197,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
+    steps = f"{folder}/steps"  # tables that are no longer needed at the end
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     profiles = materialize(
         texts.mapInArrow(_profiles(width), "doc_id long, n_shingles long, set_id long"), f"{folder}/profiles")
     classes = materialize(
         profiles.where("set_id is not null").groupBy("set_id").agg(
-            F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("size")), f"{folder}/classes")
-    bins = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("size")), f"{steps}/classes")
+    bins = (classes.agg(F.sum("size")).first()[0] or 0) // BIN_SHINGLES + 1
     repeated = (
         texts.mapInArrow(_dealt(width, bins), "bin int, keys binary, sets binary, runs binary")
-        .groupBy("bin").applyInArrow(_repeated, "set_id long, tokens array<long>, spread array<int>"))
-    rarest_first = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("spread", "tokens"))))
+        .groupBy("bin").applyInArrow(_repeated, "set_id long, token long, spread long"))
+    rarest_first = F.array_sort(F.collect_list(F.struct("spread", "token")))
     least = _least(F.col("size"), percent)
     sets = materialize(
-        repeated.groupBy("set_id").agg(F.sum(F.size("tokens")).alias("n"), rarest_first.alias("found"))
+        repeated.groupBy("set_id").agg(F.count("*").alias("n"), rarest_first.alias("found"))
         .join(classes.select("set_id", "size"), "set_id").where(F.col("n") >= least)
-        .select("set_id", "size", F.size("found").alias("shared"), F.col("found.tokens").alias("tokens"))
+        .select("set_id", "size", F.size("found").alias("shared"), F.col("found.token").alias("tokens"))
         .withColumn("prefix", F.slice("tokens", F.lit(1), (F.size("tokens") - least + 1).cast("int")))
         .withColumn("group", F.xxhash64("size", "prefix")),
-        f"{folder}/sets")
-    labels = _components(sets, percent, folder)
+        f"{steps}/sets")
+    labels = _components(sets, percent, steps)
     named = labels.join(classes.withColumnRenamed("set_id", "node"), "node")
     first_docs = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     by_set = materialize(
@@ -231,6 +225,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
                      "set_id", "left")
         .select("set_id", F.coalesce("component_id", "first_doc").alias("component_id")),
         f"{folder}/components")
+    remove_tables(spark, steps)
     return (
         profiles.join(by_set, "set_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
