@@ -10,6 +10,7 @@ value only. Both are estimated over the whole corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,8 @@ PATTERNS = {
 }
 #: What a text must contain to be searched for a kind at all.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){12}", "phone": r"\+[0-9]"}
+#: Spans that are gathered at once.
+SLICE = 256
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
@@ -43,20 +46,29 @@ def _valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
-def spans(text: Column, kind: str, pattern: str) -> Column:
-    """All matches of a pattern with their places in code points, the end exclusive."""
+def spans(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
+    """Matches of a pattern with their places in code points, the end exclusive; all, or those that ``keep`` accepts.
+
+    Spans are gathered in slices, since adding to an array copies it.
+    """
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    nothing = F.array().cast(f"array<{SPAN}>")
+    start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"), F.array().cast(f"array<array<{SPAN}>>").alias("slices"))
 
     def add(done: Column, pair: Column) -> Column:
         begin = done["at"] + F.length(pair["between"])
         end = begin + F.length(pair["found"])
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["found"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        kept = keep(pair["found"]) if keep else F.lit(True)
+        full = F.size(done["spans"]) >= SLICE
+        return F.struct(
+            end.alias("at"),
+            F.when(~kept, done["spans"]).when(full, F.array(span)).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"),
+            F.when(kept & full, F.concat(done["slices"], F.array(done["spans"]))).otherwise(done["slices"]).alias("slices"))
 
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found,
                        lambda a, b: F.struct(a.alias("between"), b.alias("found")))
-    return F.aggregate(pairs, start, add)["spans"]
+    return F.aggregate(pairs, start, add, lambda done: F.flatten(F.concat(done["slices"], F.array(done["spans"]))))
 
 
 def _base_spans(text: Column) -> Column:
@@ -116,8 +128,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int =
         .groupBy("row").agg(F.collect_set("term").alias("terms")), f"{folder}/terms-by-row")
     more = materialize(
         texts.join(by_row, "row")
-        .select("row", F.filter(spans(F.col("text"), "term", WORD), lambda word: F.array_contains(
-            "terms", F.lower(word["value"]))).alias("more")).dropDuplicates(["row"]), f"{folder}/terms-found")
+        .select("row", spans(F.col("text"), "term", WORD, lambda word: F.array_contains("terms", F.lower(word))).alias("more"))
+        .dropDuplicates(["row"]), f"{folder}/terms-found")
 
     def apart(word: Column) -> Column:
         return ~F.exists("spans", lambda x: (x["start"] < word["end"]) & (word["start"] < x["end"]))
@@ -157,6 +169,6 @@ def span_digest(found: DataFrame) -> DataFrame:
         return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *map(count, (*PATTERNS, "term")),
+        "doc_id", *map(count, PATTERNS),
         F.sha2(listed(F.filter("spans", lambda x: x["kind"] != "term")), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"))
+        listed(F.col("spans")).alias("spans"), count("term"))
