@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -60,37 +61,59 @@ def _seeds(runs: list[np.ndarray], least: np.ndarray) -> tuple[np.ndarray, np.nd
     return found[chosen], items[chosen]
 
 
-def _compared(docs: DataFrame, items: list[tuple[int, str]], coverage: float) -> DataFrame:
-    """The contained items of one block of the benchmark."""
-    words = hash_words(pa.array([text for _, text in items], pa.string()), NON_WORD)
-    by_item = np.split(words.hashes, words.first[1:-1])
-    runs = [windows(item, SHORTEST_TILE) for item in by_item]
-    least = np.array([max(1, math.ceil(math.ceil(coverage * len(item)) / SHORTEST_TILE)) for item in by_item])
-    seeds, seed_items = _seeds(runs, least)
-    ids = [item_id for item_id, _ in items]
+class Block:
+    """A part of the benchmark, and what tells which texts can contain its items."""
+
+    def __init__(self, items: list[tuple[int, str]], coverage: float) -> None:
+        words = hash_words(pa.array([text for _, text in items], pa.string()), NON_WORD)
+        self.ids, self.coverage = [item_id for item_id, _ in items], coverage
+        self.words = np.split(words.hashes, words.first[1:-1])
+        self.runs = [windows(item, SHORTEST_TILE) for item in self.words]
+        self.least = np.array(
+            [max(1, math.ceil(math.ceil(coverage * len(item)) / SHORTEST_TILE)) for item in self.words])
+        self.seeds, self.seed_items = _seeds(self.runs, self.least)
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[self.seeds >> np.uint64(44)] = True
+
+    def contained(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
+        """(row, item, covered words) of the items that a column of texts contains."""
+        text = hash_words(texts, NON_WORD)
+        grams = windows(text.hashes, SHORTEST_TILE)
+        at = np.flatnonzero(self.likely[grams >> np.uint64(44)])
+        low, high = (np.searchsorted(self.seeds, grams[at], side) for side in ("left", "right"))
+        rows = np.searchsorted(text.first, at, "right") - 1
+        inside = (high > low) & (at + SHORTEST_TILE <= text.first[rows + 1])
+        pairs = {(row, item) for row, a, b in zip(rows[inside].tolist(), low[inside], high[inside], strict=True)
+                 for item in self.seed_items[a:b].tolist()}
+        for row, item in sorted(pairs):
+            start, end = text.first[row : row + 2]
+            if np.isin(self.runs[item], grams[start : end - SHORTEST_TILE + 1]).sum() < self.least[item]:
+                continue
+            found = covered_words(self.words[item], text.hashes[start:end])
+            if found >= self.coverage * len(self.words[item]):
+                yield row, item, found
+
+
+def _blocks(benchmark: DataFrame, coverage: float) -> Iterator[Block]:
+    """The benchmark in parts of a bounded size."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
+    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = size // BLOCK_BYTES + 1
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
+        if own:
+            yield Block([tuple(row) for row in own], coverage)
+
 
+def _compared(docs: DataFrame, block: Block) -> DataFrame:
+    """The contained items of one block of the benchmark."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likely = np.zeros(1 << 20, bool)
-        likely[seeds >> np.uint64(44)] = True
         for batch in pieces(batches, "text"):
-            text = hash_words(batch.column("text"), NON_WORD)
-            grams = windows(text.hashes, SHORTEST_TILE)
-            at = np.flatnonzero(likely[grams >> np.uint64(44)])
-            low, high = (np.searchsorted(seeds, grams[at], side) for side in ("left", "right"))
-            rows = np.searchsorted(text.first, at, "right") - 1
-            inside = (high > low) & (at + SHORTEST_TILE <= text.first[rows + 1])
-            pairs = {(row, item) for row, a, b in zip(rows[inside].tolist(), low[inside], high[inside], strict=True)
-                     for item in seed_items[a:b].tolist()}
             out: dict[str, list] = {"doc_id": [], "item_id": [], "item_words": [], "covered_words": []}
-            for row, item in sorted(pairs):
-                start, end = text.first[row : row + 2]
-                if np.isin(runs[item], grams[start : end - SHORTEST_TILE + 1]).sum() < least[item]:
-                    continue
-                found = covered_words(by_item[item], text.hashes[start:end])
-                if found >= coverage * len(by_item[item]):
-                    for name, value in zip(out, (batch.column("doc_id")[row].as_py(), ids[item],
-                                                 len(by_item[item]), found), strict=True):
-                        out[name].append(value)
+            for row, item, found in block.contained(batch.column("text")):
+                for name, value in zip(out, (batch.column("doc_id")[row].as_py(), block.ids[item],
+                                             len(block.words[item]), found), strict=True):
+                    out[name].append(value)
             yield pa.RecordBatch.from_pydict(out, pa.schema([(name, pa.int64()) for name in out]))
 
     return (
@@ -108,12 +131,19 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.7
     give repeated results. A benchmark of any size is compared in full, block
     by block.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = size // BLOCK_BYTES + 1
-    found = None
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        part = _compared(docs, [tuple(row) for row in own], coverage)
-        found = part if found is None else found.union(part)
+    none = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, item_words long, covered_words long")
+    found = reduce(DataFrame.union, (_compared(docs, block) for block in _blocks(benchmark, coverage)), none)
     return found.withColumn("coverage", F.col("covered_words") / F.col("item_words"))
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.75) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that contain no benchmark item, as ``contained_items`` finds them."""
+    def filtered(rows: DataFrame, block: Block) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in pieces(batches, "text"):
+                clean = np.ones(batch.num_rows, bool)
+                clean[[row for row, _, _ in block.contained(batch.column("text"))]] = False
+                yield batch.filter(pa.array(clean))
+        return rows.mapInArrow(run, rows.schema)
+
+    return reduce(filtered, _blocks(benchmark, coverage), docs)

@@ -7,7 +7,7 @@ enough to ship to every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,8 @@ from cartlens.llm.words import NON_WORD, hash_words, mix, pieces
 BITS = 20
 #: Labelled texts that the model is fitted on at most, chosen by hash.
 MOST_LABELLED = 20_000
+#: Log-odds of every text if there is nothing to learn from: none counts as toxic.
+UNLEARNED = -1.0
 
 
 @dataclass(frozen=True)
@@ -80,11 +82,12 @@ def train(labelled: DataFrame, how: Ftrl = Ftrl()) -> tuple[np.ndarray, np.ndarr
         found, intercept = fit(examples, how)
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(at, -1)), pa.array(np.append(found[at], intercept))], ["feature", "weight"])
+            [pa.array(np.append(at, -1)), pa.array(np.append(found[at], intercept if examples else UNLEARNED))],
+            ["feature", "weight"])
 
     model = dict(
         labelled.repartition(1).sortWithinPartitions("place").mapInArrow(run, "feature long, weight double").collect())
-    intercept = model.pop(-1, 0.0)
+    intercept = model.pop(-1, UNLEARNED)
     return np.array(list(model), np.int64), np.array(list(model.values()), float), intercept
 
 
@@ -104,28 +107,54 @@ def learn(
         .withColumn("place", place).orderBy("place", "doc_id").limit(most_labelled))
     return train(
         docs.where("text is not null").select("doc_id", F.col("text").cast("string"))
-        .join(F.broadcast(chosen), "doc_id").select("text", "label", "place"))
+        .join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label", "place").agg(F.min("text").alias("text"))
+        .select("text", "label", "place"))
 
 
-def scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
-    """doc_id, score and predicted of every row, from its text alone."""
+def _scorer(model: tuple[np.ndarray, np.ndarray, float]) -> Callable[[], Callable[[pa.Array], np.ndarray]]:
+    """Makes, in a task, the function that scores a column of texts."""
     at, weights, intercept = model
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start() -> Callable[[pa.Array], np.ndarray]:
         table = np.zeros(1 << BITS)
         table[at] = weights
-        for batch in pieces(batches, "text"):
-            found, rows = features(batch.column("text"))
+
+        def score(texts: pa.Array) -> np.ndarray:
+            found, rows = features(texts)
             telling = table[found] != 0
             keys = np.unique(rows[telling] << BITS | found[telling])
-            sums = np.bincount(keys >> BITS, table[keys & ((1 << BITS) - 1)], batch.num_rows) + intercept
+            sums = np.bincount(keys >> BITS, table[keys & ((1 << BITS) - 1)], len(texts)) + intercept
+            return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+        return score
+    return start
+
+
+def scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
+    """doc_id, score and predicted of every row, from its text alone."""
+    start = _scorer(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = start()
+        for batch in pieces(batches, "text"):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], ["doc_id", "score"])
+                [batch.column("doc_id"), pa.array(score(batch.column("text")))], ["doc_id", "score"])
 
     return (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .mapInArrow(run, "doc_id long, score double")
-        .withColumn("predicted", ((F.col("score") >= 0.5) & F.lit(len(at) > 0)).cast("int")))
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is below one half; learned as in ``toxicity_scores``."""
+    start = _scorer(learn(docs, labels, most_labelled))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = start()
+        for batch in pieces(batches, "text"):
+            yield batch.filter(pa.array(score(batch.column("text")) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> DataFrame:
@@ -134,12 +163,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = MOS
     Takes ``doc_id`` and ``text``, and labels as ``doc_id`` and ``toxic`` (0 or
     1). A fifth of the ids, by CRC-32, is held out: their labels are never
     used. Of the others at most ``most_labelled``, chosen by hash, are learned
-    from; rows without text or label are left out. Every row of ``docs`` gets a
+    from, each with one text, the smallest; rows without text or label are left out. Every row of ``docs`` gets a
     score from its text alone; null and empty texts get that of a text without
-    words. Without any labels all scores are 0.5.
+    words. Without any labels all scores are the same and below 0.5.
 
-    Returns doc_id, held_out, score and predicted (1 from a score of 0.5 on,
-    without labels 0).
+    Returns doc_id, held_out, score and predicted (1 from a score of 0.5 on).
     """
     return scores(docs, learn(docs, labels, most_labelled)).select(
         "doc_id", _held_out().alias("held_out"), "score", "predicted")

@@ -133,7 +133,7 @@ def test_token_alignment_equals_brute_force(docs, rows, most_pairs, monkeypatch)
     wanted = []
     for doc_id, a, b, groups, links in found:
         written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
-        wanted.append((doc_id, a, b, len(groups), len(links), sum(counts[x] == most[x[1]] for x in links),
+        wanted.append((doc_id, a, b, len(a), len(b), len(groups), len(links), sum(counts[x] == most[x[1]] for x in links),
                        sum(counts[x] for x in links), hashlib.sha256(written.encode()).hexdigest() if written else ""))
     assert sum(not a for _, a, *_ in wanted) >= 3
     assert _collected(token_alignment.aligned_tokens(docs)) == sorted(wanted, key=str)

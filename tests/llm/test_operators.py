@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -161,6 +163,30 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[0].endswith("  writes to [EMAIL] from [IP]") and clean[4] == rows[4][1]
 
 
+def test_revealing_terms_equal_brute_force(spark):
+    """Words that stand with an address more often than by chance, and one text with very many words."""
+    rng, words = random.Random(12), ["".join(x) for x in itertools.product("abcde", repeat=2)]
+    texts = []
+    for k in range(90):
+        value = f"p{k % 9}@example.org" if k % 3 else "nobody"
+        own = rng.sample(words, 6) + [f"name{k % 9}"] * (k % 4 > 0) + [f"rare{k}"]
+        texts.append(" ".join([value, *rng.sample(own, len(own))]))
+    texts += [" ".join(rng.choice(words) for _ in range(30_000)) + " name1", texts[1], "x@y.zz " * 700]
+    distinct = {text: set(text.split()) for text in texts}
+    n, shown = len(distinct), Counter(word for own in distinct.values() for word in own)
+    revealing = set()
+    for value in (word for word in shown if "@" in word and shown[word] >= 3):
+        both = Counter(word for own in distinct.values() if value in own for word in own)
+        revealing |= {word for word, m in both.items() if m >= 3 and math.log(m * n / (shown[value] * shown[word]))
+                      / math.log(n / shown[value]) >= 0.8 and "@" not in word}
+    docs = spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], DOCS)
+    found = {row.doc_id: row.spans for row in personal_data.find_personal_data(docs).collect()}
+    for k, text in enumerate(texts):
+        spans = [(x.start(), x.end()) for x in re.finditer("[^ ]+", text) if x[0] in revealing]
+        assert [(x.start, x.end) for x in found[k] if x.kind == "term"] == spans
+    assert revealing and len(found[len(texts) - 1]) == 700
+
+
 def test_revealing_terms_are_found_without_their_value(spark):
     rng = random.Random(10)
     rows = [(k, f"{_words(rng, 20)} Zanzibar writes to jo@example.org", None) for k in range(4)]
@@ -205,10 +231,13 @@ def test_toxicity_is_learned(spark, odd_docs):
     assert len(found) > 200 and all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in found)
     assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in found]) > 0.98
     unlearned = toxicity.toxicity_scores(odd_docs, labels.limit(0)).collect()
-    assert len(unlearned) == odd_docs.count() and {(r.score, r.predicted) for r in unlearned} == {(0.5, 0)}
+    assert len(unlearned) == odd_docs.count() and {(r.score < 0.5, r.predicted) for r in unlearned} == {(True, 0)}
+    assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("shard_rows", [vector_search.SHARD_ROWS, 600])
+def test_nearest_vectors_equal_brute_force(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", shard_rows)
     rng = np.random.default_rng(8)
     vectors = {k: rng.normal(size=12).round(2) for k in range(5000)}
     vectors |= {k: vectors[0] for k in range(4000, 4100)}  # ties

@@ -27,6 +27,14 @@ def test_all_stages(spark, sf0001):
     assert found.count() > 0
 
 
+def test_no_documents(spark, sf0001, scratch_dir):
+    root = f"{scratch_dir}/no-documents"
+    for name in ("documents", "labels", "benchmark"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (table.limit(0) if name == "documents" else table).write.parquet(f"{root}/{name}.parquet")
+    assert corpus_pipeline.run(spark, root).count() == 0
+
+
 def test_rows_are_judged_one_by_one(spark, scratch_dir):
     """Repeated rows, missing ids and ids that two texts share; all texts and labels are made up for the test."""
     rng, root = random.Random(9), f"{scratch_dir}/judged"
