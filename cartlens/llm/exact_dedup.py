@@ -101,7 +101,9 @@ def exact_duplicates(docs: DataFrame, block_length: int = BLOCK_LENGTH) -> DataF
         rows.select("row", "doc_id", "length", "text_sha256")
         .join(text_names(rows, names, folder).hint("merge"), "row"), f"{folder}/named")
     best = F.min(F.struct((-F.col("length")).alias("length"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    groups = named.groupBy("level", "name").agg(F.count("*").alias("group_size"), best.alias("best"))
+    # Written before the join, so that Spark can split the rows of a large group.
+    groups = materialize(
+        named.groupBy("level", "name").agg(F.count("*").alias("group_size"), best.alias("best")), f"{folder}/groups")
     return (
         named.join(groups.hint("merge"), ["level", "name"])
         .select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",

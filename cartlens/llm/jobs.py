@@ -93,5 +93,5 @@ def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
 def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document."""
     return token_alignment.aligned_tokens(_table(spark, root, "documents")).select(
-        "doc_id", F.size("a").cast("long").alias("n_a"), F.size("b").cast("long").alias("n_b"),
+        "doc_id", "n_a", "n_b",
         "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -16,6 +16,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,8 @@ MOST_PAIRS = 4_000_000
 #: Pairs that a task counts before it hands them on.
 PAIRS_AT_ONCE = 2_000_000
 SPACE_MARK = "▁"
+#: Text that is aligned at once in a task, in bytes.
+PIECE_BYTES = 1 << 18
 
 
 class SpaceSplitter:
@@ -60,13 +63,9 @@ class PieceEncoder(Encoder):
         self.lead = len(self.model.encode("x"))
         self._reset()
 
-    def _learn(self, split: Split) -> None:
-        new = [(value, "x" + split.text[start:end])
-               for value, (start, end) in zip(split.hashes.tolist(), split.pieces, strict=True) if value not in self.places]
-        if new:
-            found = [ids[self.lead :] for ids in self.model.encode([piece for _, piece in new], num_threads=1)]
-            lengths = np.array([len(ids) for ids in found])
-            self._keep([value for value, _ in new], np.fromiter((x for ids in found for x in ids), np.uint32), lengths)
+    def _encoded(self, found: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
+        ids = [own[self.lead :] for own in self.model.encode(["x" + piece for piece in found], num_threads=1)]
+        return list(range(len(found))), np.fromiter(chain.from_iterable(ids), np.uint32), np.array(list(map(len, ids)))
 
     def token_bytes(self) -> list[bytes]:
         """What each id stands for."""
@@ -222,6 +221,7 @@ def _counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
 def linked_ids(aligned: DataFrame, sizes: list[np.ndarray], folder: str) -> DataFrame:
     """How often two ids are linked: pair (the id of b in the upper half), count, and whether b has no larger one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()  # no text is encoded from here on
         waiting, size = [], 0
         for batch in _small(batches):
             waiting.append(_pair_codes(*_sides(batch, sizes))[0])
@@ -277,7 +277,7 @@ def aligned_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | N
     special tokens are ordinary text. Null and empty texts have no tokens, nor
     have texts that the tokens of either side don't give back byte by byte.
 
-    Returns doc_id, a and b (the ids), n_groups, n_links, n_best, count_sum and
+    Returns doc_id, a and b (the ids), n_a and n_b (their numbers), n_groups, n_links, n_best, count_sum and
     groups_sha256. Byte offsets where tokens of both sides end cut the tokens
     into groups; overlapping tokens are linked. ``count_sum`` adds, over a
     text's links, how often the corpus links the same two ids; ``n_best`` are
@@ -293,13 +293,14 @@ def aligned_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | N
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(job, *shipped.value)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE_BYTES):
             yield aligner.align(batch.column("doc_id"), batch.column("text"))
 
     aligned = materialize(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .mapInArrow(run, "doc_id long, a array<int>, b array<int>, n_groups long, n_links long, groups_sha256 string")
-        .withColumn("row", F.monotonically_increasing_id()), f"{folder}/aligned")
+        .withColumns({"row": F.monotonically_increasing_id(), "n_a": F.size("a").cast("long"), "n_b": F.size("b").cast("long")}),
+        f"{folder}/aligned")
     pairs = linked_ids(aligned, sizes, folder)
     blocks = pairs.count() // MOST_PAIRS + 1
     scored = reduce(DataFrame.union, (
@@ -307,4 +308,4 @@ def aligned_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | N
     totals = scored.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
     return (
         aligned.join(totals.hint("merge"), "row")
-        .select("doc_id", "a", "b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+        .select("doc_id", "a", "b", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))

@@ -42,43 +42,59 @@ class Encoder:
         self._reset()
 
     def _reset(self) -> None:
-        self.places: dict[int, int] = {}
-        self.ids = np.empty(1 << 16, np.uint32)
-        self.ends = np.zeros((1 << 16) + 1, np.int64)
+        self.known, self.places = np.empty(0, np.uint64), np.empty(0, np.int64)  # sorted hashes, and where their ids are
+        self.ids, self.ends = np.empty(1 << 16, np.uint32), np.zeros((1 << 16) + 1, np.int64)
 
-    def _keep(self, values: list[int], ids: np.ndarray, lengths: np.ndarray) -> None:
-        n, used = len(self.places), self.ends[len(self.places)]
-        while len(self.ends) <= n + len(values):
+    def _encoded(self, found: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """The order in which pieces were encoded, their ids and the length of each.
+
+        Words are encoded in one go, a line each; white space piece by piece.
+        """
+        words, blanks = [], []
+        for k, piece in enumerate(found):
+            (blanks if piece.isspace() or "\n" in piece else words).append(k)
+        lines = "\n".join(["", *(found[k] for k in words), ""])
+        ids = np.array(self.tokenizer.encode(lines, add_special_tokens=False).ids, np.uint32) if words else np.empty(0, np.uint32)
+        breaks = np.flatnonzero(ids == self.newline)
+        single = [self.tokenizer.encode(found[k], add_special_tokens=False).ids for k in blanks]
+        return (
+            words + blanks,
+            np.concatenate([np.delete(ids, breaks), np.array([x for own in single for x in own], np.uint32)]),
+            np.concatenate([np.diff(breaks) - 1, np.array([len(own) for own in single], np.int64)]))
+
+    def _learn(self, split: Split, new: np.ndarray) -> np.ndarray:
+        """Encode and keep these distinct pieces; where the ids of each are."""
+        order, ids, lengths = self._encoded([split.text[slice(*split.pieces[k])] for k in new.tolist()])
+        n = len(self.known)
+        used = self.ends[n]
+        while len(self.ends) <= n + len(new):
             self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
         while len(self.ids) < used + len(ids):
             self.ids = np.concatenate((self.ids, np.empty_like(self.ids)))
         self.ids[used : used + len(ids)] = ids
-        self.ends[n + 1 : n + 1 + len(values)] = used + np.cumsum(lengths)
-        self.places.update(zip(values, range(n, n + len(values)), strict=True))
-
-    def _learn(self, split: Split) -> None:
-        """Encode new pieces: words in one go, a line each; white space piece by piece."""
-        words, blanks = [], []
-        for value, (start, end) in zip(split.hashes.tolist(), split.pieces, strict=True):
-            if value not in self.places:
-                piece = split.text[start:end]
-                (blanks if piece.isspace() or "\n" in piece else words).append((value, piece))
-        if words:
-            lines = "\n".join(["", *(piece for _, piece in words), ""])
-            ids = np.array(self.tokenizer.encode(lines, add_special_tokens=False).ids, np.uint32)
-            breaks = np.flatnonzero(ids == self.newline)
-            self._keep([value for value, _ in words], np.delete(ids, breaks), np.diff(breaks) - 1)
-        for value, piece in blanks:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            self._keep([value], np.array(ids, np.uint32), np.array([len(ids)]))
+        self.ends[n + 1 : n + 1 + len(new)] = used + np.cumsum(lengths)
+        places = np.empty(len(new), np.int64)
+        places[order] = n + np.arange(len(new))
+        by_hash = np.argsort(split.hashes[new])
+        hashes = split.hashes[new][by_hash]
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.places = np.insert(self.known, at, hashes), np.insert(self.places, at, places[by_hash])
+        return places
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the length of each."""
         split = self.splitter.split(texts)
-        if len(self.places) > MOST_PIECES:
+        if len(self.known) > MOST_PIECES:
             self._reset()
-        self._learn(split)
-        at = np.array([self.places[value] for value in split.hashes.tolist()], np.int64)[split.codes]
+        at = np.searchsorted(self.known, split.hashes)
+        seen = at < len(self.known)
+        seen[seen] = self.known[at[seen]] == split.hashes[seen]
+        places = np.empty(len(at), np.int64)
+        places[seen] = self.places[at[seen]]
+        new = np.flatnonzero(~seen)
+        if len(new):
+            places[new] = self._learn(split, new)
+        at = places[split.codes]
         begins, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
         sums = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.repeat(begins - sums[:-1], lengths) + np.arange(sums[-1])]

@@ -148,13 +148,13 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found or [grams]), np.concatenate(([0], np.cumsum([len(x) for x in found], dtype=np.int64)))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``PIECE_BYTES`` of text, or one row."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of text, or one row."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(sizes, before + PIECE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(sizes, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
