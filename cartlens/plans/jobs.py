@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import advisor, clustering, features, neighbors, profiling, quality
+from cartlens.operators import advisor, behavior_neighbors, clustering, features, neighbors, profiling, quality
 from cartlens.operators import joins
 from cartlens.operators.sampling import distinct_customers as _distinct_customers
 from cartlens.operators.sampling import sample_customers as _sample_customers
@@ -287,6 +287,11 @@ def similar_customers(spark: SparkSession, root: str) -> DataFrame:
     return neighbors.similar_customers(_sets(spark, root), k=10, m=100, seed=SEED)
 
 
+def similar_by_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 customers nearest to each customer in the behavior space, under Mahalanobis distance."""
+    return behavior_neighbors.similar_by_behavior(_vectors(spark, root), k=10)
+
+
 def similar_pairs_within(spark: SparkSession, root: str) -> DataFrame:
     """All customer pairs within Jaccard distance 0.5."""
     return neighbors.similar_pairs_within(_sets(spark, root), threshold=0.5)
