@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens import schema
 from cartlens.functions import broadcast_if_bounded
 from cartlens.operators.joins import MAX_BROADCAST_ROWS, enriched_catalog, filter_prior, join_orders
-from cartlens.sources import load_inputs, scan_aisles, scan_departments, scan_order_products, scan_orders, scan_products
+from cartlens.sources import load_csv, load_inputs, scan_aisles, scan_departments, scan_order_products, scan_orders, scan_products
 
 
 def purchase_lines(
@@ -44,6 +44,15 @@ def purchase_lines_from(spark: SparkSession, root: str, fmt: str = "parquet") ->
     return purchase_lines(t["order_products"], t["shop_orders"], t["products"], t["departments"], t["aisles"])
 
 
+def purchase_lines_from_csv(
+    spark: SparkSession, order_products: str, shop_orders: str, products: str, departments: str, aisles: str,
+) -> DataFrame:
+    """Purchase lines from five CSV files, or folders of files with a header each, at any paths."""
+    return purchase_lines(
+        load_csv(spark, order_products, "order_products"), load_csv(spark, shop_orders, "shop_orders"),
+        load_csv(spark, products, "products"), load_csv(spark, departments, "departments"), load_csv(spark, aisles, "aisles"))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as a Parquet table at ``path`` and return the path."""
     df.write.mode(mode).parquet(path)

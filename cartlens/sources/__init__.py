@@ -1,5 +1,6 @@
 """Typed, name-bound readers for the five raw inputs."""
 
+from cartlens.sources.csv_files import load_csv
 from cartlens.sources.tables import (
     MissingColumnError,
     bind_columns,
@@ -19,6 +20,7 @@ from cartlens.sources.tables import (
 __all__ = [
     "MissingColumnError",
     "bind_columns",
+    "load_csv",
     "load_inputs",
     "load_table",
     "read_raw",

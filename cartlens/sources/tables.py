@@ -63,8 +63,8 @@ def bind_columns(
     return df.select(*typed, *extra)
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input file or folder without binding types.
+def read_raw(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
+    """Read one input file or folder, or several files, without binding types.
 
     CSV is read with a header, every field as text, and doubled quotes as the
     escape (``"12"" Pizza"``), so that binding by name happens in ``bind_columns``.
