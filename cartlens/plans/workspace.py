@@ -59,13 +59,13 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
         remove_tables(spark, folder)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, **options: int | str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and read it back, cutting its lineage.
 
-    A lost executor then recomputes from the written files, not from the
+    ``options`` go to the writer. A lost executor then recomputes from the written files, not from the
     inputs. An existing ``path`` is an error: nothing is ever replaced.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.options(**options).mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
