@@ -37,6 +37,10 @@ from cartlens.plans.workspace import materialize, run_folder
 MOST_PAIRS = 4_000_000
 #: Pairs that a task counts before it hands them on.
 PAIRS_AT_ONCE = 2_000_000
+#: Distinct pieces of text whose ids each of the two encoders of a task keeps.
+MOST_PIECES = 600_000
+#: What the writer of the aligned tokens holds before it writes, in bytes.
+ROW_GROUP_BYTES = 32 << 20
 SPACE_MARK = "▁"
 #: Text that is aligned at once in a task, in bytes.
 PIECE_BYTES = 1 << 18
@@ -56,6 +60,8 @@ class SpaceSplitter:
 class PieceEncoder(Encoder):
     """Encodes texts that begin with a space, as a sentencepiece model does that adds this space itself."""
 
+    most_pieces = MOST_PIECES
+
     def __init__(self, model: bytes) -> None:
         self.model, self.splitter = SentencePieceProcessor(model_proto=model), SpaceSplitter()
         if any(SPACE_MARK in self.model.id_to_piece(k).lstrip(SPACE_MARK) for k in range(self.model.get_piece_size())):
@@ -77,6 +83,8 @@ class PieceEncoder(Encoder):
 class ByteEncoder(Encoder):
     """Encodes texts with a byte-level vocabulary; strings of special tokens are ordinary text."""
 
+    most_pieces = MOST_PIECES
+
     def __init__(self, tokenizer: str) -> None:
         plain = Tokenizer.from_str(tokenizer)
         plain.encode_special_tokens = True
@@ -178,13 +186,13 @@ class Aligner:
             rows.append(np.concatenate(([0], np.cumsum(np.where(good, lengths, 0)))))
         a, b = (Side.of(own, sizes) for own, sizes in zip(ids, self.sizes, strict=True))
         in_a, in_b = groups(a, b)
-        at_a, _ = links(a, b)
-        n_links = np.diff(np.searchsorted(at_a, rows[0]))
         changes = np.concatenate(([0], np.cumsum(np.concatenate(([True], in_a[1:] != in_a[:-1]))[: len(in_a)])))
+        n_groups = np.diff(changes[rows[0]])
+        n_links = np.diff(rows[0]) + np.diff(rows[1]) - n_groups  # every boundary but the common ones adds a link
         return pa.RecordBatch.from_arrays(
             [doc_ids, *(pa.ListArray.from_arrays(pa.array(r.astype(np.int32)), pa.array(i.astype(np.int32)))
                         for r, i in zip(rows, ids, strict=True)),
-             pa.array(np.diff(changes[rows[0]])), pa.array(n_links), pa.array(self.writer.digests(a, b, in_a, in_b, *rows), pa.string())],
+             pa.array(n_groups), pa.array(n_links), pa.array(self.writer.digests(a, b, in_a, in_b, *rows), pa.string())],
             ["doc_id", "a", "b", "n_groups", "n_links", "groups_sha256"])
 
 
@@ -254,14 +262,13 @@ def _scored(aligned: DataFrame, pairs: DataFrame, sizes: list[np.ndarray]) -> Da
             codes, at_a = _pair_codes(*_sides(batch, sizes))
             lengths = batch.column("a").value_lengths().to_numpy(zero_copy_only=False)
             bounds = np.searchsorted(at_a, np.concatenate(([0], np.cumsum(lengths))))
-            distinct, which = np.unique(codes, return_inverse=True)
-            at = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
-            here = known[at] == distinct if len(known) else np.zeros(len(distinct), bool)
+            at = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
+            here = known[at] == codes if len(known) else np.zeros(len(codes), bool)
             out = [batch.column("row")]
             for values in (best, counts):
-                own = np.zeros(len(distinct), np.int64)
+                own = np.zeros(len(codes), np.int64)
                 own[here] = values[at[here]]
-                out.append(pa.array(np.diff(np.concatenate(([0], np.cumsum(own[which])))[bounds])))
+                out.append(pa.array(np.diff(np.concatenate(([0], np.cumsum(own)))[bounds])))
             yield pa.RecordBatch.from_arrays(out, ["row", "n_best", "count_sum"])
 
     return aligned.select("row", "a", "b").mapInArrow(run, "row long, n_best long, count_sum long")
@@ -295,12 +302,13 @@ def aligned_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | N
         aligner = _aligner(job, *shipped.value)
         for batch in pieces(batches, "text", PIECE_BYTES):
             yield aligner.align(batch.column("doc_id"), batch.column("text"))
+        pa.default_memory_pool().release_unused()
 
     aligned = materialize(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .mapInArrow(run, "doc_id long, a array<int>, b array<int>, n_groups long, n_links long, groups_sha256 string")
         .withColumns({"row": F.monotonically_increasing_id(), "n_a": F.size("a").cast("long"), "n_b": F.size("b").cast("long")}),
-        f"{folder}/aligned")
+        f"{folder}/aligned", **{"parquet.block.size": ROW_GROUP_BYTES})
     pairs = linked_ids(aligned, sizes, folder)
     blocks = pairs.count() // MOST_PAIRS + 1
     scored = reduce(DataFrame.union, (

@@ -36,6 +36,8 @@ BLOCK_SCHEMA = "part int, start long, doc_ids array<long>, lengths array<long>,
 class Encoder:
     """Encodes batches of texts; each distinct piece goes through the tokenizer once."""
 
+    most_pieces = MOST_PIECES
+
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer, self.splitter = tokenizer, Splitter(tokenizer)
         (self.newline,) = tokenizer.encode("\n", add_special_tokens=False).ids
@@ -84,7 +86,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the length of each."""
         split = self.splitter.split(texts)
-        if len(self.known) > MOST_PIECES:
+        if len(self.known) > self.most_pieces:
             self._reset()
         at = np.searchsorted(self.known, split.hashes)
         seen = at < len(self.known)
