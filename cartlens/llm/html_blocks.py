@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 #: Elements whose content is never text of the page.
@@ -25,6 +26,10 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 NAME_PART = re.compile(r"[a-z]+")
 
 
+#: Words of a path that are kept, the innermost; no sound page nests that deep.
+PATH_WORDS = 256
+
+
 class Block(NamedTuple):
     path: tuple[str, ...]  #: tags, and the words of their classes, ids and roles as ".word"
     text: str
@@ -34,7 +39,8 @@ class Block(NamedTuple):
 def blocks(page: str) -> list[Block]:
     """The blocks that have text; character references decoded, white space turned into single spaces."""
     found: list[Block] = []
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    open_tags: list[tuple[str, tuple[str, ...]]] = []  # each with the path down to it
+    depth: Counter[str] = Counter()  # open tags by name
     parts: list[str] = []
     linked = 0
 
@@ -43,21 +49,22 @@ def blocks(page: str) -> list[Block]:
         raw = "".join(parts)
         text = " ".join(html.unescape(raw).split())
         if text:
-            path = tuple(word for tag, words in open_tags if tag not in INLINE for word in words)
-            found.append(Block(path, text, linked / len(raw)))
+            found.append(Block(open_tags[-1][1] if open_tags else (), text, linked / len(raw)))
         parts.clear()
         linked = 0
 
     def close(tag: str) -> None:
-        at = max((k for k, (name, _) in enumerate(open_tags) if name == tag), default=None)
-        if at is not None:
-            del open_tags[at:]
+        while depth[tag]:
+            name, _ = open_tags.pop()
+            depth[name] -= 1
+            if name == tag:
+                break
 
     for token in TOKEN.finditer(page):
         _, ends, tag, attributes, text = token.groups()
         if text:
             parts.append(text)
-            linked += len(text) * any(name == "a" for name, _ in open_tags)
+            linked += len(text) * (depth["a"] > 0)
         elif tag:
             tag = tag.lower()
             if tag in ("br", "img", "wbr"):
@@ -71,8 +78,12 @@ def blocks(page: str) -> list[Block]:
                 if tag not in INLINE:
                     close("p")
                 if tag in SELF_CLOSING and open_tags and open_tags[-1][0] == tag:
-                    open_tags.pop()
-                names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower()
-                open_tags.append((tag, (tag, *("." + word for word in NAME_PART.findall(names)))))
+                    close(tag)
+                path = open_tags[-1][1] if open_tags else ()
+                if tag not in INLINE:
+                    names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower()
+                    path = (*path, tag, *("." + word for word in NAME_PART.findall(names)))[-PATH_WORDS:]
+                open_tags.append((tag, path))
+                depth[tag] += 1
     end_block()
     return found

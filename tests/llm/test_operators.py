@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -269,6 +270,13 @@ def test_blocks_of_untidy_markup():
     assert [(block.path, block.text) for block in found] == [(("p",), "A&B"), (("p",), "c de"), (("div", ".ad", ".top"), "f")]
 
 
+def test_deeply_nested_markup_takes_linear_time():
+    page = "".join(f"<div class='c{k % 3}'><a>x</a> " for k in range(40_000)) + "</p></b>" * 40_000
+    started = time.process_time()
+    assert len(html_blocks.blocks(page)) == 40_000
+    assert time.process_time() - started < 20  # a search of all open tags takes minutes
+
+
 @pytest.mark.parametrize("tag", [
     "<svg-icon name='x'></svg-icon>", "<title-bar>", "<svg/>", "<svg class='a>b' />", '<MATH display="block"/>',
     "<svg a='/>'><text>no</text></svg>", "<title>no</title >", "<script/>no</script>"])
