@@ -7,30 +7,34 @@ without losing or repeating lines:
 
 - ``stream_purchase_lines`` appends joined lines through the Parquet file
   sink, whose commit log makes every batch land exactly once.
-- ``stream_health_counts`` keeps two small running aggregates: raw counts,
-  and the count of distinct (order_id, product_id) keys behind a streaming
-  deduplication (its state holds the keys seen, spread over the state-store
-  partitions). Each batch writes its one-row result to its own folder and the
-  newest batch is the answer.
+- ``stream_health_counts`` reads every line once. Each partition of a batch
+  counts its lines and passes on their (order_id, product_id) pairs to a
+  streaming deduplication, whose state holds the pairs seen, spread over the
+  state-store partitions. All numbers thus come from the same files. Each
+  batch writes what it adds to the counts; their sum is the answer.
 - ``stream_customer_features`` keeps one aggregation buffer per customer in
   the state store (sums, flags, and the sets of orders and products, which
-  are bounded per customer) and appends every changed customer's new row,
-  tagged with the batch id, to a change log; the table is the latest row per
-  customer. A re-run batch rewrites its own folder, so nothing is counted twice.
+  are bounded per customer) and puts every changed customer's new row in place
+  of the old one in a table keyed by customer.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens import schema
 from cartlens.functions import broadcast_if_bounded, contains_ci
-from cartlens.operators.advisor import merge_one_row_tables
 from cartlens.operators.joins import MAX_BROADCAST_ROWS, enriched_catalog
 from cartlens.sources import load_table, scan_raw_order_lines
+from cartlens.streaming.keyed_table import read_table, upserts
 
 LINE_SCHEMA = schema.struct_of(schema.RAW_ORDER_LINE_COLUMNS)
 
@@ -87,61 +91,63 @@ def stream_purchase_lines(spark: SparkSession, line_folder: str, static_root: st
     return spark.read.schema(joined.schema).parquet(run.output)
 
 
-def _write_each_batch(path: str):
-    """Each batch's complete result goes to its own folder; a retried batch rewrites only its own."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+_LINE_COUNTS = ["line_count", "null_order_id", "null_product_id", "null_reordered", "bad_reordered"]
 
-    return write
 
-
-def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The result row of the newest batch under ``path``."""
-    batches = spark.read.option("basePath", path).parquet(f"{path}/batch=*")
-    newest = batches.agg(F.max("batch").alias("batch"))
-    return batches.join(newest, "batch", "left_semi").drop("batch")
+def _counts_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of each Arrow batch, and at the end one row, named by a new id, with the partition's counts."""
+    totals = dict.fromkeys(_LINE_COUNTS, 0)
+    for batch in batches:
+        reordered = batch["reordered"]
+        binary = pc.is_in(reordered, pa.array([0, 1], reordered.type)).to_numpy(zero_copy_only=False)
+        totals["line_count"] += batch.num_rows
+        for name in ("order_id", "product_id", "reordered"):
+            totals[f"null_{name}"] += batch[name].null_count
+        totals["bad_reordered"] += int((~binary).sum()) - reordered.null_count
+        pairs = pa.Table.from_batches([batch]).group_by(["order_id", "product_id"]).aggregate([]).combine_chunks()
+        zeros = pa.array(np.zeros(pairs.num_rows, dtype=np.int64))
+        yield from pa.table({
+            "order_id": pairs["order_id"], "product_id": pairs["product_id"], "counted": pa.nulls(pairs.num_rows, pa.string()),
+            **dict.fromkeys(_LINE_COUNTS, zeros),
+        }).to_batches()
+    yield pa.RecordBatch.from_pydict(
+        {"order_id": pa.nulls(1, pa.int64()), "product_id": pa.nulls(1, pa.int64()), "counted": [uuid.uuid4().hex],
+         **{name: pa.array([total], pa.int64()) for name, total in totals.items()}})
 
 
 def stream_health_counts(spark: SparkSession, line_folder: str, run: StreamRun, pattern: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running line, null, non-binary and surplus-duplicate counts; one row with ``passed``."""
-    raw = read_line_stream(spark, line_folder, pattern, max_files_per_trigger)
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_if(F.col("order_id").isNull()).alias("null_order_id"),
-        F.count_if(F.col("product_id").isNull()).alias("null_product_id"),
-        F.count_if(F.col("reordered").isNull()).alias("null_reordered"),
-        F.count_if(F.col("reordered").isNotNull() & ~F.col("reordered").isin(0, 1)).alias("bad_reordered"),
+    lines = read_line_stream(spark, line_folder, pattern, max_files_per_trigger).select(
+        F.col("order_id").cast("long"), F.col("product_id").cast("long"), "reordered")
+    found = lines.mapInArrow(_counts_and_pairs, "order_id long, product_id long, counted string, "
+                             + ", ".join(f"{name} long" for name in _LINE_COUNTS))
+    fresh = found.dropDuplicates(["order_id", "product_id", "counted"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is run again writes its own folder anew, so nothing counts twice.
+        batch.agg(*[F.sum(name).alias(name) for name in _LINE_COUNTS],
+                  F.count_if(F.col("counted").isNull()).alias("distinct_pairs")) \
+            .write.mode("overwrite").parquet(f"{run.output}/batch={batch_id}")
+
+    query = (
+        fresh.writeStream.outputMode("append")
+        .option("checkpointLocation", run.checkpoint)
+        .foreachBatch(add)
+        .trigger(availableNow=True)
+        .start()
     )
-    keys = read_line_stream(spark, line_folder, pattern, max_files_per_trigger).select("order_id", "product_id")
-    distinct_keys = keys.dropDuplicates(["order_id", "product_id"]).agg(F.count(F.lit(1)).alias("distinct_pairs"))
-    queries = []
-    for name, df in (("counts", counts), ("distinct_pairs", distinct_keys)):
-        queries.append(
-            df.writeStream.outputMode("complete")
-            .option("checkpointLocation", f"{run.checkpoint}/{name}")
-            .foreachBatch(_write_each_batch(f"{run.output}/{name}"))
-            .trigger(availableNow=True)
-            .start()
-        )
-    for q in queries:
-        q.awaitTermination()
+    query.awaitTermination()
     return health_counts_table(spark, run.output)
 
 
 def health_counts_table(spark: SparkSession, output: str) -> DataFrame:
-    """The one-row health counts from the two running results under ``output``."""
-    row = merge_one_row_tables(_latest_batch(spark, f"{output}/counts"), _latest_batch(spark, f"{output}/distinct_pairs"))
-    surplus = (F.col("line_count") - F.col("distinct_pairs")).cast("bigint")
-    checks = ["null_order_id", "null_product_id", "null_reordered", "bad_reordered"]
-    passed = (surplus == 0)
-    for c in checks:
-        passed = passed & (F.col(c) == 0)
-    return row.select(
-        *[F.col(c).cast("bigint").alias(c) for c in ["line_count", *checks]],
-        surplus.alias("surplus_duplicates"),
-        passed.alias("passed"),
-    )
+    """The one-row health counts: the sum of what the batches under ``output`` added."""
+    added = spark.read.option("basePath", output).parquet(f"{output}/batch=*")
+    row = added.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*_LINE_COUNTS, "distinct_pairs"]])
+    surplus = F.col("line_count") - F.col("distinct_pairs")
+    faults = [*[F.col(name) for name in _LINE_COUNTS[1:]], surplus]
+    return row.select(*_LINE_COUNTS, surplus.alias("surplus_duplicates"), (F.greatest(*faults) == 0).alias("passed"))
 
 
 def _feature_state(lines: DataFrame) -> DataFrame:
@@ -178,31 +184,19 @@ def features_from_state(state: DataFrame) -> DataFrame:
 
 def stream_customer_features(spark: SparkSession, line_folder: str, static_root: str, run: StreamRun,
                              pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the customer feature table up to date; returns the table (latest row per customer)."""
+    """Keep the customer feature table at ``run.output`` up to date and return it."""
     lines = read_line_stream(spark, line_folder, pattern, max_files_per_trigger)
-    joined = join_static(lines, *_static_inputs(spark, static_root))
+    joined = join_static(lines, *_static_inputs(spark, static_root)).filter(F.col("user_id").isNotNull())
     changes = features_from_state(_feature_state(joined))
-    log = f"{run.output}/changes"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-
     query = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", run.checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(upserts(run.output, "user_id"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return feature_table(spark, log)
-
-
-def feature_table(spark: SparkSession, log: str) -> DataFrame:
-    """The maintained features: the newest logged row of every customer."""
-    changes = spark.read.option("basePath", log).parquet(f"{log}/batch=*")
-    latest = changes.groupBy("user_id").agg(F.max_by(F.struct(*schema.BEHAVIOR_FEATURES), F.col("batch_id")).alias("r"))
-    return latest.select("user_id", "r.*")
+    return read_table(spark, run.output, changes.schema)
 
 
 # Reference SQL (DuckDB dialect) of the final health counts over all order lines.

@@ -7,12 +7,15 @@ import tempfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from cartlens.operators import features
 from cartlens.plans.purchase import purchase_lines_from
 from cartlens.sources import read_raw, scan_raw_order_lines
 from cartlens.plans import jobs
 from cartlens.streaming import jobs as streams
+from cartlens.streaming import keyed_table
 from compare import spark_rows
 
 
@@ -87,6 +90,62 @@ def test_customer_features_stream_matches_batch(spark, sf0001):
     assert spark_rows(table) == spark_rows(batch)
 
 
+def test_both_health_numbers_come_from_the_same_files(spark, sf0001):
+    files, live = _staged(sf0001)
+    run = _run("health")
+    _arrive(files, live, 4)
+    streams.stream_health_counts(spark, live, run, max_files_per_trigger=1)
+    # The offset log holds a version, the metadata and one line per source.
+    assert len(Path(f"{run.checkpoint}/offsets/0").read_text().splitlines()) == 3
+    added = spark.read.parquet(run.output).orderBy("batch").collect()
+    assert len(added) == 4
+    assert all(0 < r["distinct_pairs"] <= r["line_count"] for r in added)
+    pairs = spark.read.parquet(live).select("order_id", "product_id").distinct().count()
+    assert sum(r["distinct_pairs"] for r in added) == pairs
+
+
+def test_feature_table_survives_a_stop_in_the_middle_of_a_batch(spark, sf0001, monkeypatch):
+    files, live = _staged(sf0001)
+    run = _run("features")
+    _arrive(files, live, 2)
+    before = spark_rows(streams.stream_customer_features(spark, live, sf0001, run))
+    _arrive(files, live, 4)
+
+    def stop_before_commit(table, key):
+        put = keyed_table.upserts(table, key)
+
+        def upsert(batch, batch_id):
+            with monkeypatch.context() as patched:
+                patched.setattr(type(spark), "createDataFrame", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+                put(batch, batch_id)
+
+        return upsert
+
+    with monkeypatch.context() as patched:
+        patched.setattr(streams, "upserts", stop_before_commit)
+        with pytest.raises(StreamingQueryException):
+            streams.stream_customer_features(spark, live, sf0001, run)
+    schema = features.customer_features(purchase_lines_from(spark, sf0001)).schema
+    assert spark_rows(keyed_table.read_table(spark, run.output, schema)) == before
+    table = streams.stream_customer_features(spark, live, sf0001, run)
+    assert spark_rows(table) == spark_rows(features.customer_features(purchase_lines_from(spark, sf0001)))
+
+
+def test_upserts_replace_rows_once(spark, tmp_path):
+    table = str(tmp_path / "table")
+    put = keyed_table.upserts(table, "id", buckets=4)
+    schema = "id long, value string"
+    batches = [[(i, "old") for i in range(20)], [(3, "new"), (50, "new")], [], [(3, "newest")]]
+    for number, rows in enumerate(batches):
+        put(spark.createDataFrame(rows, schema), number)
+    put(spark.createDataFrame([(3, "repeated")], schema), 3)
+    # A later run may ask for another number of buckets; the table keeps its own.
+    keyed_table.upserts(table, "id", buckets=7)(spark.createDataFrame([(4, "new")], schema), 4)
+    stored = keyed_table.read_table(spark, table, spark.createDataFrame([], schema).schema)
+    want = {i: "old" for i in range(20)} | {3: "newest", 4: "new", 50: "new"}
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(want.items())
+
+
 def test_stream_jobs_read_a_table_that_is_a_folder(spark, sf0001, tmp_path):
     for table in Path(sf0001).glob("*.parquet"):
         if table.stem != "order_products":
