@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import advisor, behavior_neighbors, clustering, features, neighbors, profiling, quality
+from cartlens.operators import advisor, behavior_neighbors, clustering, features, neighbors, next_order, profiling, quality
 from cartlens.operators import joins
 from cartlens.operators.sampling import distinct_customers as _distinct_customers
 from cartlens.operators.sampling import sample_customers as _sample_customers
@@ -322,6 +322,43 @@ def cluster_customers(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- next orders
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products new to each customer, chosen without their last order.
+
+    Written beside them: ``hits`` (of the last orders, with those of the most bought products) and
+    ``coming_orders``, the recommendations from all orders.
+    """
+    out = run_folder(spark, "recommend_products")
+    orders = materialize(next_order.ordered_products(_lines(spark, root)), f"{out}/orders")
+    history, last = next_order.split_last_order(orders)
+    sets = materialize(next_order.purchase_history(history), f"{out}/history")
+    recommended = materialize(next_order.recommend(sets), f"{out}/recommended")
+    materialize(next_order.recommendation_hits(recommended, sets, last), f"{out}/hits")
+    everything = materialize(next_order.purchase_history(orders), f"{out}/all_orders")
+    materialize(next_order.recommend(everything), f"{out}/coming_orders")
+    return recommended
+
+
+def predict_reorders(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that a customer's last order holds each product of their earlier orders.
+
+    Written beside it: ``losses`` (mean log loss, with that of the plain share of orders) and ``coming_orders``,
+    the chances for the order after the last one.
+    """
+    out = run_folder(spark, "predict_reorders")
+    orders = materialize(next_order.ordered_products(_lines(spark, root)), f"{out}/orders")
+    history, last = next_order.split_last_order(orders)
+    history = materialize(history, f"{out}/history")
+    weights = next_order.fit_reorders(history)
+    predicted = materialize(next_order.reorder_probabilities(history, weights), f"{out}/predicted")
+    materialize(next_order.reorder_losses(predicted, history, last), f"{out}/losses")
+    materialize(next_order.reorder_probabilities(orders, weights), f"{out}/coming_orders")
+    return predicted
+
+
 # ---------------------------------------------------------------- streams over the order-line files
 
 
