@@ -1,8 +1,8 @@
 """Simple-8b coding: as many equally wide numbers per 64-bit word as fit.
 
 The upper 4 bits of a word, its selector, say how many numbers follow and how
-wide they are. Numbers are coded in frames of 12 with one selector each, so
-that both directions work on whole arrays. The last selector is the escape: one
+wide they are. Every word takes the most numbers that its place allows. The
+first two selectors stand for runs of zeros; the last one is the escape: one
 number of up to 60 bits fills the word.
 """
 
@@ -10,28 +10,40 @@ from __future__ import annotations
 
 import numpy as np
 
-FRAME = 12
 #: Numbers per word by selector; a number has 60 // count bits.
-COUNTS = (12, 6, 4, 3, 2, 1)
+COUNTS = (240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
+
+
+def _most_that_fit(numbers: np.ndarray) -> np.ndarray:
+    """For every place, the selector of a word that would start there. The last word may reach beyond the end."""
+    selectors = np.full(len(numbers), len(COUNTS) - 1, np.uint8)
+    for selector in range(len(COUNTS) - 2, -1, -1):
+        count = COUNTS[selector]
+        wide = np.zeros(len(numbers) + count, np.int64)
+        np.cumsum(numbers >= np.uint64(1 << 60 // count), out=wide[1 : len(numbers) + 1])
+        wide[len(numbers) + 1 :] = wide[len(numbers)]
+        selectors[wide[count:] == wide[:-count]] = selector
+    return selectors
 
 
 def encode(numbers: np.ndarray) -> np.ndarray:
     """The words for an array of numbers below 2**60; the caller keeps their count."""
-    frames = np.zeros(-(-len(numbers) // FRAME) * FRAME, np.uint64)
-    frames[: len(numbers)] = numbers
-    frames = frames.reshape(-1, FRAME)
-    widths = np.array([60 // count for count in COUNTS], np.uint64)
-    selectors = np.searchsorted(np.uint64(1) << widths, frames.max(axis=1, initial=0), side="right")
-    if len(selectors) and selectors.max() >= len(COUNTS):
+    numbers = np.asarray(numbers, np.uint64)
+    if numbers.max(initial=0) >= 1 << 60:
         raise ValueError("numbers must be below 2**60")
-    sizes = FRAME // np.array(COUNTS)[selectors]
-    starts = np.cumsum(sizes) - sizes
-    words = np.empty(sizes.sum(), np.uint64)
+    selectors = _most_that_fit(numbers)
+    counts, starts, place = selectors.tobytes(), [], 0
+    while place < len(numbers):
+        starts.append(place)
+        place += COUNTS[counts[place]]
+    starts = np.array(starts, np.int64)
+    selectors = selectors[starts]
+    padded = np.concatenate((numbers, np.zeros(COUNTS[0], np.uint64)))
+    words = selectors.astype(np.uint64) << np.uint64(60)
     for selector, count in enumerate(COUNTS):
         own = np.flatnonzero(selectors == selector)
-        shifts = np.arange(count, dtype=np.uint64) * widths[selector]
-        packed = (frames[own].reshape(-1, FRAME // count, count) << shifts).sum(axis=2, dtype=np.uint64)
-        words[starts[own, None] + np.arange(FRAME // count)] = packed | (np.uint64(selector) << np.uint64(60))
+        for k in range(count if 60 // count else 0):
+            words[own] |= padded[starts[own] + k] << np.uint64(k * (60 // count))
     return words
 
 

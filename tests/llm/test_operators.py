@@ -85,6 +85,19 @@ def test_simple8b_round_trip():
         simple8b.encode(np.array([1 << 60], np.uint64))
 
 
+def test_every_simple8b_word_takes_the_most_numbers():
+    rng = np.random.default_rng(1)
+    numbers = np.concatenate([rng.integers(0, 1 << bits, size) for bits, size in
+                              [(1, 70), (16, 40), (0, 500), (9, 100), (59, 3), (4, 33), (12, 200), (0, 130)]]).astype(np.uint64)
+    words, place = simple8b.encode(numbers), 0
+    for word in words.tolist():
+        count = simple8b.COUNTS[word >> 60]
+        assert count == next(c for c in simple8b.COUNTS if all(x < 1 << 60 // c for x in numbers[place : place + c].tolist()))
+        place += count
+    assert place >= len(numbers) > place - count
+    assert (simple8b.decode(words, len(numbers)) == numbers).all()
+
+
 def _shingles(text: str | None) -> set[tuple[str, ...]]:
     words = re.findall("[^ \t-\r]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
