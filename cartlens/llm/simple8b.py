@@ -14,36 +14,40 @@ import numpy as np
 COUNTS = (240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 
 
-def _most_that_fit(numbers: np.ndarray) -> np.ndarray:
-    """For every place, the selector of a word that would start there. The last word may reach beyond the end."""
-    selectors = np.full(len(numbers), len(COUNTS) - 1, np.uint8)
-    for selector in range(len(COUNTS) - 2, -1, -1):
+def _most_that_fit(padded: np.ndarray) -> np.ndarray:
+    """For every place, the selector of a word that would start there."""
+    most = int(padded.max())
+    widest = next(s for s, count in enumerate(COUNTS) if most < 1 << 60 // count)
+    selectors = np.full(len(padded), widest, np.uint8)
+    small = np.arange(len(padded))
+    for selector in range(widest - 1, -1, -1):
         count = COUNTS[selector]
-        wide = np.zeros(len(numbers) + count, np.int64)
-        np.cumsum(numbers >= np.uint64(1 << 60 // count), out=wide[1 : len(numbers) + 1])
-        wide[len(numbers) + 1 :] = wide[len(numbers)]
-        selectors[wide[count:] == wide[:-count]] = selector
+        small = small[padded[small] < 1 << 60 // count]  # narrower numbers are among the wider ones
+        first = small[: len(small) - count + 1]
+        selectors[first[small[count - 1 :] - first == count - 1]] = selector
     return selectors
 
 
 def encode(numbers: np.ndarray) -> np.ndarray:
     """The words for an array of numbers below 2**60; the caller keeps their count."""
-    numbers = np.asarray(numbers, np.uint64)
     if numbers.max(initial=0) >= 1 << 60:
         raise ValueError("numbers must be below 2**60")
-    selectors = _most_that_fit(numbers)
-    counts, starts, place = selectors.tobytes(), [], 0
+    # The last word may reach beyond the end.
+    padded = np.concatenate((numbers, np.zeros(COUNTS[0], numbers.dtype)))
+    selectors = _most_that_fit(padded)
+    steps, starts, place = np.array(COUNTS, np.uint8)[selectors].tobytes(), [], 0
     while place < len(numbers):
         starts.append(place)
-        place += COUNTS[counts[place]]
+        place += steps[place]
     starts = np.array(starts, np.int64)
     selectors = selectors[starts]
-    padded = np.concatenate((numbers, np.zeros(COUNTS[0], np.uint64)))
     words = selectors.astype(np.uint64) << np.uint64(60)
-    for selector, count in enumerate(COUNTS):
-        own = np.flatnonzero(selectors == selector)
+    for selector in np.unique(selectors).tolist():
+        own, count = np.flatnonzero(selectors == selector), COUNTS[selector]
+        first, packed = starts[own], words[own]
         for k in range(count if 60 // count else 0):
-            words[own] |= padded[starts[own] + k] << np.uint64(k * (60 // count))
+            packed |= padded[first + k].astype(np.uint64) << np.uint64(k * (60 // count))
+        words[own] = packed
     return words
 
 
