@@ -15,6 +15,7 @@ import hashlib
 import os
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache, reduce
 from itertools import chain
 from typing import NamedTuple
@@ -44,6 +45,8 @@ ROW_GROUP_BYTES = 32 << 20
 SPACE_MARK = "▁"
 #: Text that is aligned at once in a task, in bytes.
 PIECE_BYTES = 1 << 18
+#: Rows that Spark hands to Python at once; their ids are held on both sides.
+BATCH_ROWS = 1000
 
 
 class SpaceSplitter:
@@ -210,6 +213,18 @@ def _file_bytes(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Tables written inside hand at most ``BATCH_ROWS`` rows to Python at once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _sides(batch: pa.RecordBatch, sizes: list[np.ndarray]) -> tuple[Side, Side]:
     a, b = (Side.of(batch.column(name).flatten().to_numpy(), own) for name, own in zip("ab", sizes, strict=True))
     return a, b
@@ -239,6 +254,7 @@ def linked_ids(aligned: DataFrame, sizes: list[np.ndarray], folder: str) -> Data
                 waiting, size = [], 0
         if waiting:
             yield _counted(waiting)
+        pa.default_memory_pool().release_unused()
 
     counts = materialize(
         aligned.select("a", "b").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("count"))
@@ -304,15 +320,17 @@ def aligned_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | N
             yield aligner.align(batch.column("doc_id"), batch.column("text"))
         pa.default_memory_pool().release_unused()
 
-    aligned = materialize(
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(run, "doc_id long, a array<int>, b array<int>, n_groups long, n_links long, groups_sha256 string")
-        .withColumns({"row": F.monotonically_increasing_id(), "n_a": F.size("a").cast("long"), "n_b": F.size("b").cast("long")}),
-        f"{folder}/aligned", **{"parquet.block.size": ROW_GROUP_BYTES})
-    pairs = linked_ids(aligned, sizes, folder)
-    blocks = pairs.count() // MOST_PAIRS + 1
-    scored = reduce(DataFrame.union, (
-        _scored(aligned, pairs.where(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == block), sizes) for block in range(blocks)))
+    with _small_batches(spark):
+        aligned = materialize(
+            docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .mapInArrow(run, "doc_id long, a array<int>, b array<int>, n_groups long, n_links long, groups_sha256 string")
+            .withColumns({"row": F.monotonically_increasing_id(), "n_a": F.size("a").cast("long"), "n_b": F.size("b").cast("long")}),
+            f"{folder}/aligned", **{"parquet.block.size": ROW_GROUP_BYTES})
+        pairs = linked_ids(aligned, sizes, folder)
+        blocks = pairs.count() // MOST_PAIRS + 1
+        scored = materialize(reduce(DataFrame.union, (
+            _scored(aligned, pairs.where(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == block), sizes)
+            for block in range(blocks))), f"{folder}/scored")
     totals = scored.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
     return (
         aligned.join(totals.hint("merge"), "row")
