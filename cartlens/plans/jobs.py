@@ -30,15 +30,20 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return purchase.purchase_lines_from(spark, root)
 
 
-def _shared_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Purchase lines checkpointed once, for jobs that read them several times."""
-    return reliable_checkpoint(_lines(spark, root))
+def _shared_lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """These columns of the purchase lines (or all) written once, for jobs that read them several times."""
+    lines = _lines(spark, root)
+    return materialize(lines.select(*columns) if columns else lines, f"{run_folder(spark, 'shared')}/lines")
 
 
-def _vectors(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
+def _purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (user_id, product_id) written once: all that the purchase statistics need."""
+    return materialize(_lines(spark, root).select("user_id", "product_id").distinct(), f"{run_folder(spark, 'shared')}/purchases")
+
+
+def _vectors(spark: SparkSession, root: str) -> DataFrame:
     """Behavior vectors over checkpointed features (the mean fill reads them twice)."""
-    feats = reliable_checkpoint(features.customer_features(_lines(spark, root) if lines is None else lines))
-    return features.behavior_vectors(feats)
+    return features.behavior_vectors(reliable_checkpoint(features.customer_features(_lines(spark, root))))
 
 
 def _sets(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +141,7 @@ def filter_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_retention(spark: SparkSession, root: str) -> DataFrame:
-    lines = _shared_lines(spark, root)
+    lines = _shared_lines(spark, root, "user_id")
     return profiling.sample_retention(lines, _sample_customers(lines, SAMPLE_SIZE, SEED))
 
 
@@ -193,7 +198,7 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def representativeness(spark: SparkSession, root: str) -> DataFrame:
-    lines = _shared_lines(spark, root)
+    lines = _shared_lines(spark, root, "user_id", "order_id", "reordered", "department")
     return quality.representativeness(lines, _sample_customers(lines, SAMPLE_SIZE, SEED))
 
 
@@ -251,32 +256,27 @@ def behavior_covariance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sparsity(spark: SparkSession, root: str) -> DataFrame:
-    lines = _shared_lines(spark, root)
-    return advisor.sparsity(_vectors(spark, root, lines), lines)
+    return advisor.sparsity(_vectors(spark, root), _purchases(spark, root))
 
 
 def scale_variance(spark: SparkSession, root: str) -> DataFrame:
-    lines = _shared_lines(spark, root)
-    return advisor.scale_variance(_vectors(spark, root, lines), lines)
+    return advisor.scale_variance(_vectors(spark, root), _purchases(spark, root))
 
 
 def binary_ratio(spark: SparkSession, root: str) -> DataFrame:
-    lines = _shared_lines(spark, root)
-    return advisor.binary_ratio(_vectors(spark, root, lines), lines)
+    return advisor.binary_ratio(_vectors(spark, root), _purchases(spark, root))
 
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
-    lines = _shared_lines(spark, root)
-    return advisor.feature_correlation(_vectors(spark, root, lines), lines)
+    return advisor.feature_correlation(_vectors(spark, root), _purchases(spark, root))
 
 
 def recommend_metric(spark: SparkSession, root: str) -> DataFrame:
-    lines = _shared_lines(spark, root)
-    return advisor.recommend_metric(_vectors(spark, root, lines), lines)
+    return advisor.recommend_metric(_vectors(spark, root), _purchases(spark, root))
 
 
 def product_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    return advisor.product_cooccurrence(_shared_lines(spark, root))
+    return advisor.product_cooccurrence(_purchases(spark, root))
 
 
 # ---------------------------------------------------------------- neighbors and clustering

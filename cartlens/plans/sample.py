@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.operators.quality import DEFAULT_MIN_DEPARTMENTS, failed_checks, health_report, representativeness
 from cartlens.operators.sampling import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED, sample_customers
 from cartlens.plans.purchase import purchase_lines_from
-from cartlens.plans.workspace import materialize, reliable_checkpoint, run_folder
+from cartlens.plans.workspace import materialize, run_folder
 
 
 class SampleCheckWarning(UserWarning):
@@ -71,7 +71,7 @@ def prepare_sample(
     returns them read back from storage.
     """
     out = out or run_folder(spark, "prepare_sample")
-    lines = reliable_checkpoint(purchase_lines_from(spark, root, fmt))
+    lines = materialize(purchase_lines_from(spark, root, fmt), f"{run_folder(spark, 'prepare_sample')}/lines")
     sample = materialize(sample_customers(lines, n, seed), f"{out}/sample")
     drift = materialize(representativeness(lines, sample), f"{out}/representativeness")
     health = materialize(health_report(sample, min_departments), f"{out}/health")
