@@ -128,3 +128,9 @@ def test_sparse_formulas_equal_dense(spark, lines):
          for r in distances.behavior_distances(pairs, dense, metrics, dim=len(catalog)).collect()}
     for key in s:
         assert s[key] == pytest.approx(d[key])
+
+
+def test_customer_features_shuffle_orders_not_lines(lines):
+    plan = features.customer_features(lines.repartition("order_id"))._jdf.queryExecution().sparkPlan()
+    physical = lines.sparkSession._jvm.org.apache.spark.sql.execution.QueryExecution.prepareExecutedPlan(lines.sparkSession._jsparkSession, plan)
+    assert physical.toString().count("Exchange hashpartitioning(user_id") == 1
