@@ -7,10 +7,10 @@ without losing or repeating lines:
 
 - ``stream_purchase_lines`` appends joined lines through the Parquet file
   sink, whose commit log makes every batch land exactly once.
-- ``stream_health_counts`` reads every line once. Each partition of a batch
-  counts its lines and passes on their (order_id, product_id) pairs to a
-  streaming deduplication, whose state holds the pairs seen, spread over the
-  state-store partitions. All numbers thus come from the same files. Each
+- ``stream_health_counts`` reads every line once. Each batch writes its
+  (order_id, product_id) pairs with their counts beside the stream's progress,
+  and looks for them among those of earlier batches by a join, so no memory
+  has to hold all pairs. All numbers thus come from the same files. Each
   batch writes what it adds to the counts; their sum is the answer.
 - ``stream_customer_features`` keeps one aggregation buffer per customer in
   the state store (sums, flags, and the sets of orders and products, which
@@ -20,13 +20,8 @@ without losing or repeating lines:
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,44 +89,38 @@ def stream_purchase_lines(spark: SparkSession, line_folder: str, static_root: st
 _LINE_COUNTS = ["line_count", "null_order_id", "null_product_id", "null_reordered", "bad_reordered"]
 
 
-def _counts_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of each Arrow batch, and at the end one row, named by a new id, with the partition's counts."""
-    totals = dict.fromkeys(_LINE_COUNTS, 0)
-    for batch in batches:
-        reordered = batch["reordered"]
-        binary = pc.is_in(reordered, pa.array([0, 1], reordered.type)).to_numpy(zero_copy_only=False)
-        totals["line_count"] += batch.num_rows
-        for name in ("order_id", "product_id", "reordered"):
-            totals[f"null_{name}"] += batch[name].null_count
-        totals["bad_reordered"] += int((~binary).sum()) - reordered.null_count
-        pairs = pa.Table.from_batches([batch]).group_by(["order_id", "product_id"]).aggregate([]).combine_chunks()
-        zeros = pa.array(np.zeros(pairs.num_rows, dtype=np.int64))
-        yield from pa.table({
-            "order_id": pairs["order_id"], "product_id": pairs["product_id"], "counted": pa.nulls(pairs.num_rows, pa.string()),
-            **dict.fromkeys(_LINE_COUNTS, zeros),
-        }).to_batches()
-    yield pa.RecordBatch.from_pydict(
-        {"order_id": pa.nulls(1, pa.int64()), "product_id": pa.nulls(1, pa.int64()), "counted": [uuid.uuid4().hex],
-         **{name: pa.array([total], pa.int64()) for name, total in totals.items()}})
+def _pair_counts(lines: DataFrame) -> DataFrame:
+    """One row per (order_id, product_id), null equal to null, with its counts of lines."""
+    return lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.count_if(F.col("reordered").isNull()).alias("null_reordered"),
+        F.count_if(~F.col("reordered").isin(0, 1)).alias("bad_reordered"))
 
 
 def stream_health_counts(spark: SparkSession, line_folder: str, run: StreamRun, pattern: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running line, null, non-binary and surplus-duplicate counts; one row with ``passed``."""
-    lines = read_line_stream(spark, line_folder, pattern, max_files_per_trigger).select(
-        F.col("order_id").cast("long"), F.col("product_id").cast("long"), "reordered")
-    found = lines.mapInArrow(_counts_and_pairs, "order_id long, product_id long, counted string, "
-                             + ", ".join(f"{name} long" for name in _LINE_COUNTS))
-    fresh = found.dropDuplicates(["order_id", "product_id", "counted"])
+    lines = read_line_stream(spark, line_folder, pattern, max_files_per_trigger)
+    seen = f"{run.checkpoint}/pairs"
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        # A batch that is run again writes its own folder anew, so nothing counts twice.
-        batch.agg(*[F.sum(name).alias(name) for name in _LINE_COUNTS],
-                  F.count_if(F.col("counted").isNull()).alias("distinct_pairs")) \
+        # A batch that is run again writes its own folders anew, so nothing counts twice.
+        _pair_counts(batch).write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+        session = batch.sparkSession
+        pairs = session.read.parquet(f"{seen}/batch={batch_id}")
+        fresh = pairs
+        if batch_id > 0:
+            earlier = session.read.parquet(seen).filter(F.col("batch") < batch_id)
+            fresh = pairs.join(earlier, pairs["order_id"].eqNullSafe(earlier["order_id"])
+                               & pairs["product_id"].eqNullSafe(earlier["product_id"]), "left_anti")
+        missing = [F.sum(F.when(F.col(c).isNull(), F.col("line_count")).otherwise(0)).alias(f"null_{c}")
+                   for c in ("order_id", "product_id")]
+        counts = pairs.agg(F.sum("line_count").alias("line_count"), *missing,
+                           *[F.sum(name).alias(name) for name in ("null_reordered", "bad_reordered")])
+        counts.crossJoin(fresh.agg(F.count(F.lit(1)).alias("distinct_pairs"))) \
             .write.mode("overwrite").parquet(f"{run.output}/batch={batch_id}")
 
     query = (
-        fresh.writeStream.outputMode("append")
+        lines.writeStream
         .option("checkpointLocation", run.checkpoint)
         .foreachBatch(add)
         .trigger(availableNow=True)

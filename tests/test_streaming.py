@@ -78,6 +78,17 @@ def test_health_counts_stream_restarts_without_double_counting(spark, sf0001):
     assert row["passed"] is False
 
 
+def test_health_counts_keep_no_pairs_in_state_memory(spark, tmp_path):
+    run = _run("health")
+    # Made-up lines; the second file repeats two pairs of the first, one of them with a null product.
+    for name, rows in (("a", [(1, 1, 1, 0), (1, None, 2, 1), (2, 1, 1, None)]), ("b", [(1, 1, 9, 1), (1, None, 9, 3), (3, 1, 1, 0)])):
+        spark.createDataFrame(rows, streams.LINE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/live/{name}")
+        row = streams.stream_health_counts(spark, f"{tmp_path}/live/*", run).first()
+    assert row.asDict() == {"line_count": 6, "null_order_id": 0, "null_product_id": 2, "null_reordered": 1,
+                            "bad_reordered": 1, "surplus_duplicates": 2, "passed": False}
+    assert not Path(f"{run.checkpoint}/state").exists()
+
+
 def test_customer_features_stream_matches_batch(spark, sf0001):
     files, live = _staged(sf0001)
     run = _run("features")
