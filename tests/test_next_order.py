@@ -90,3 +90,11 @@ def test_models_beat_their_plain_rivals(spark, sf001, job, report):
     else:
         assert row["loss"] < row["plain_loss"]
     assert spark.read.parquet(f"{folder}/coming_orders").count() >= result.count()
+
+
+def test_reorder_features_join_the_history_once(spark):
+    history = spark.createDataFrame([(1, 1, 1, 10), (1, 2, 2, 10), (2, 3, 1, 11)], "user_id long, order_id long, order_number short, product_id long")
+    found = next_order.reorder_features(history)
+    assert {(r["user_id"], r["product_id"], r["orders"], r["times"]) for r in found.collect()} == {(1, 10, 2, 2), (2, 11, 1, 1)}
+    # Everything comes from the stored pairs; the history itself is not read again.
+    assert "count(distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
