@@ -31,6 +31,8 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){12}", "phone": r"\+[0-9]"}
 #: Spans that are gathered at once.
 SLICE = 256
+#: One text in so many is read to tell common words.
+PARTS = 16
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
@@ -94,11 +96,23 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, disclosure: float, supp
         values.join(known, "value").select("value", "n_value", "content", F.explode(words).alias("term")).distinct()
         .groupBy("value", "n_value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support),
         f"{folder}/together")
-    terms = materialize(together.select("term").distinct(), f"{folder}/terms")
-    counts = (
-        texts.select("content", F.explode(words).alias("term")).join(terms, "term")
-        .groupBy("term", "content").agg(F.lit(1)).groupBy("term").agg(F.count("*").alias("n_term")))
     n = F.lit(float(texts.select("content").distinct().count()))
+    # A term in more texts than this discloses too little about all of its values.
+    most = F.max(F.col("n_both") * F.pow(n / F.col("n_value"), F.lit(1 - disclosure))) * (1 + 1e-9)
+    terms = materialize(together.groupBy("term").agg(most.alias("most")), f"{folder}/terms")
+
+    def counted(some: DataFrame, of: DataFrame) -> DataFrame:
+        return (
+            some.select("content", F.explode(words).alias("term")).join(of.select("term"), "term")
+            .groupBy("term", "content").agg(F.lit(1)).groupBy("term").agg(F.count("*").alias("n_term")))
+
+    # Most words of a text are common ones. A part of the texts is enough to see that they are in too many;
+    # only the others are counted in all texts.
+    part = counted(texts.where(F.pmod("content", F.lit(PARTS)) == 0), terms)
+    rare = materialize(
+        terms.join(part, "term", "left").where(F.coalesce("n_term", F.lit(0)) <= F.col("most")).select("term"),
+        f"{folder}/rare-terms")
+    counts = counted(texts, rare)
     shared = F.log(F.col("n_both") * n / (F.col("n_value") * F.col("n_term"))) / F.log(n / F.col("n_value"))
     return together.join(counts, "term").where(shared >= disclosure).select("term").distinct()
 
@@ -126,8 +140,9 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int =
     by_row = materialize(
         texts.select("row", F.explode(_distinct_words()).alias("term")).join(revealing, "term")
         .groupBy("row").agg(F.collect_set("term").alias("terms")), f"{folder}/terms-by-row")
+    # Rows with terms grow with the texts, so they are never broadcast.
     more = materialize(
-        texts.join(by_row, "row")
+        texts.join(by_row.hint("merge"), "row")
         .select("row", spans(F.col("text"), "term", WORD, lambda word: F.array_contains("terms", F.lower(word))).alias("more"))
         .dropDuplicates(["row"]), f"{folder}/terms-found")
 

@@ -201,6 +201,23 @@ def test_revealing_terms_equal_brute_force(spark):
     assert revealing and len(found[len(texts) - 1]) == 700
 
 
+def test_common_words_are_not_counted_in_every_text(spark, monkeypatch):
+    """The address and the texts are made up for the test."""
+    written, write = {}, personal_data.materialize
+
+    def keep(df, path):
+        written[path.rsplit("/", 1)[1]] = table = write(df, path)
+        return table
+
+    monkeypatch.setattr(personal_data, "materialize", keep)
+    monkeypatch.setattr(personal_data, "PARTS", 2)
+    texts = [f"the text {i}" + " quokka someone@example.org" * (i < 4) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert {r.term for r in written["rare-terms"].collect()} == {"quokka", "someone@example.org"}
+    assert [i for i, spans in found.items() if any(x.value == "quokka" for x in spans)] and "term" in {x.kind for x in found[0]}
+
+
 def test_revealing_terms_are_found_without_their_value(spark):
     rng = random.Random(10)
     rows = [(k, f"{_words(rng, 20)} Zanzibar writes to jo@example.org", None) for k in range(4)]
