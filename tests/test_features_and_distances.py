@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.operators import advisor, distances, features
+from cartlens.plans import jobs
 from cartlens.plans.purchase import purchase_lines_from
 from fixture_tables import write_fixture
 
@@ -134,3 +135,13 @@ def test_customer_features_shuffle_orders_not_lines(lines):
     plan = features.customer_features(lines.repartition("order_id"))._jdf.queryExecution().sparkPlan()
     physical = lines.sparkSession._jvm.org.apache.spark.sql.execution.QueryExecution.prepareExecutedPlan(lines.sparkSession._jsparkSession, plan)
     assert physical.toString().count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_vectors_and_sets_read_the_order_lines_once(spark, lines, monkeypatch):
+    passes = []
+    monkeypatch.setattr(jobs, "_lines", lambda *args: passes.append(args) or lines)
+    vectors, sets = jobs.vectors_and_sets(spark, "")
+    assert len(passes) == 1
+    want = {r["user_id"]: (r["products"], r["n_products"]) for r in features.purchase_sets(lines).collect()}
+    assert {r["user_id"]: (r["products"], r["n_products"]) for r in sets.collect()} == want
+    assert {r["user_id"] for r in vectors.collect()} == want.keys()
