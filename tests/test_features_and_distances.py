@@ -145,3 +145,6 @@ def test_vectors_and_sets_read_the_order_lines_once(spark, lines, monkeypatch):
     want = {r["user_id"]: (r["products"], r["n_products"]) for r in features.purchase_sets(lines).collect()}
     assert {r["user_id"]: (r["products"], r["n_products"]) for r in sets.collect()} == want
     assert {r["user_id"] for r in vectors.collect()} == want.keys()
+    passes.clear()
+    jobs.sparsity(spark, "")
+    assert len(passes) == 1
