@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartlens.operators import features, profiling, quality
+from cartlens.operators.joins import join_orders, partition_by_order
 from cartlens.operators.sampling import sample_customer_ids, sample_customers
 from cartlens.plans.purchase import purchase_lines_from
 
@@ -43,3 +44,15 @@ def test_filter_and_pruning_reach_the_scan(spark, sf0001):
     assert "EqualTo(eval_set,prior)" in plan
     assert "add_to_cart_order" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_lines_meet_their_headers_in_tasks_of_bounded_size(spark):
+    lines = spark.range(40_000).selectExpr("id div 4 AS order_id", "id % 50 AS product_id", "cast(id % 2 AS tinyint) AS reordered")
+    headers = spark.range(10_000).selectExpr(
+        "id AS order_id", "id % 100 AS user_id", "'prior' AS eval_set", "1 AS order_number", "2 AS order_dow",
+        "3 AS order_hour_of_day", "4.0D AS days_since_prior_order")
+    assert partition_by_order(lines, headers) == (lines, headers)
+    spread = join_orders(*partition_by_order(lines, headers, lines_per_task=1_000))
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 40 and max(sizes) < 2_000
+    assert spread.exceptAll(join_orders(lines, headers)).isEmpty() and sum(sizes) == 40_000
